@@ -65,7 +65,8 @@ def attach_rate(
     key = f"_{leg.name}_key"
     code = F.upper(F.col(leg.currency)) if casefold else F.col(leg.currency)
     keyed = txns.withColumn(key, code)
-    return keyed.join(lookup.for_leg(key, leg.rate), on=["Date", key], how="left").drop(key)
+    joined = keyed.join(lookup.for_leg(key, leg.rate), on=["Date", key], how="left")
+    return joined.select(*txns.columns, leg.rate)
 
 
 def converted(amount: Column, rate: Column) -> Column:

@@ -45,8 +45,14 @@ def write_csv(
     writer.csv(path)
 
 
+# On read, an unquoted empty cell is a null and a quoted "" an empty text.  The
+# reader reports unquoted empty cells as its null marker, so the marker is set
+# to a character that never occurs in the data instead of the empty text.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000"}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def write_partitions(
