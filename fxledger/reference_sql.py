@@ -155,7 +155,9 @@ decoded AS (
   WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.rates') = 'OBJECT'
 ),
 latest AS (
-  SELECT date, max(seq) AS seq, arg_max(doc, seq) AS doc FROM decoded
+  SELECT date, max(seq) AS seq, arg_max(doc, seq) AS doc, arg_max(base, seq) AS base,
+    arg_max(value, seq) AS value
+  FROM decoded
   WHERE date IS NOT NULL GROUP BY date
 )"""
 
