@@ -24,7 +24,17 @@ class SizedSide:
     broadcast: bool
 
     @classmethod
-    def of(cls, df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> "SizedSide":
+    def of(
+        cls, df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, materialize: bool = True
+    ) -> "SizedSide":
+        """Check the size of ``df``; with ``materialize``, compute it once first.
+
+        Materializing writes the side to the shared checkpoint folder, so the
+        check, every join that uses the side and any retry read the same rows
+        instead of recomputing them.
+        """
+        if materialize:
+            df = df.checkpoint(eager=True)
         # Counting at most max_rows + 1 rows bounds the cost of the check.
         n = df.limit(max_rows + 1).count()
         return cls(df, n <= max_rows)
