@@ -13,14 +13,18 @@ missing or zero rate gives null.  Nothing is rounded.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fxledger.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, SizedSide
 from fxledger.schema import LEGS, PROCESSED_COLUMNS, TXN_COLUMNS, Leg
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RateLookup:
@@ -48,6 +52,23 @@ class RateLookup:
         return self.sized.side(r)
 
 
+def checked_rates(build: Callable[[Observation], DataFrame]) -> RateLookup:
+    """A rate lookup built from ``build(observation)``, logging its document counts.
+
+    The lookup is materialized at once, so the counts of documents read and of
+    documents that add no rows are known before any transaction is converted.
+    """
+    seen = Observation("rate_documents")
+    lookup = RateLookup.of(build(seen))
+    counts = seen.get
+    log.info(
+        "rate documents read: %s, adding no rows: %s",
+        counts.get("documents"),
+        counts.get("documents_without_rows"),
+    )
+    return lookup
+
+
 def _as_lookup(rates: DataFrame | RateLookup) -> RateLookup:
     return rates if isinstance(rates, RateLookup) else RateLookup.of(rates)
 

@@ -79,18 +79,27 @@ def legacy_rate_table(objects: DataFrame) -> DataFrame:
     return rate_table(objects, LEGACY_RATES_FOLDER)
 
 
-def rate_day(objects: DataFrame, run_date: dt.date | str, folder: str = RATES_FOLDER) -> DataFrame:
+def rate_day(
+    objects: DataFrame,
+    run_date: dt.date | str,
+    folder: str = RATES_FOLDER,
+    observation: Observation | None = None,
+) -> DataFrame:
     """Rate rows of the single document of one date; empty when it is missing or bad."""
     one = objects.where(F.col("path") == F.lit(document_path(folder, run_date)))
-    return rate_table(one, folder)
+    return rate_table(one, folder, observation)
 
 
 def rate_range(
-    objects: DataFrame, start: dt.date | str, end: dt.date | str, folder: str = RATES_FOLDER
+    objects: DataFrame,
+    start: dt.date | str,
+    end: dt.date | str,
+    folder: str = RATES_FOLDER,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Rate rows of the documents dated start..end; the path range prunes the scan."""
     lo, hi = document_path(folder, start), document_path(folder, end)
-    return rate_table(objects.where(F.col("path").between(lo, hi)), folder)
+    return rate_table(objects.where(F.col("path").between(lo, hi)), folder, observation)
 
 
 def rate_file_audit(objects: DataFrame, folder: str = RATES_FOLDER) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxledger.operators import quality
-from fxledger.operators.convert import RateLookup, normalize_to_base
+from fxledger.operators.convert import checked_rates, normalize_to_base
 from fxledger.operators.rates import rate_table
 from fxledger.plans import storage
 from fxledger.schema import FEED_COLUMNS, FEED_SCHEMA, LEGS, struct_of
@@ -115,7 +115,8 @@ def feed_normalization(
     """Clean ingested rows converted to the rates' base at their own Date's rates."""
     flagged = quality.flag_transactions(ingested)
     clean = flagged.where((F.col("flag1") == 0) & (F.col("flag2") == 0))
-    converted = normalize_to_base(clean, RateLookup.of(rate_table(rate_objects)))
+    lookup = checked_rates(lambda seen: rate_table(rate_objects, observation=seen))
+    converted = normalize_to_base(clean, lookup)
     return converted.select(
         "file_name",
         "line_no",

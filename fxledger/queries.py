@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger import session
-from fxledger.operators import calendar, convert, quality, rates, reports
+from fxledger.operators import calendar, convert, quality, rates, reports, revisions
 from fxledger.operators.ranking import with_positions
 from fxledger.plans import daily, feed, storage
 from fxledger.schema import (
@@ -449,3 +449,14 @@ def rate_stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("key string, value string").json(folder)
 
 
+
+
+def late_rate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates whose rates were corrected two or more days later: rerun candidates."""
+    return revisions.late_rate_corrections(messages.decode_messages(_messages(spark, data_dir)))
+
+
+def rate_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each currency's rate moved between a date's first and newest revision."""
+    decoded = messages.decode_messages(_messages(spark, data_dir))
+    return revisions.rate_revision_drift(messages.flatten_revisions(decoded))

@@ -414,6 +414,29 @@ per_seq AS (
     """SELECT r.seq, r.date, r.base, r.currency, r.rate, p.ts
 FROM revisions r JOIN per_seq p ON p.seq = r.seq""",
 )
+LATE_RATE_CORRECTIONS_SQL = _sql(
+    f"""{MESSAGES},
+revs AS (
+  SELECT seq, any_value(date) AS date, MIN(ts) AS ts FROM decoded WHERE date IS NOT NULL GROUP BY seq
+),
+flagged AS (SELECT *, ts >= CAST(date + INTERVAL 2 DAY AS TIMESTAMP) AS late FROM revs)""",
+    """SELECT date, COUNT(*) AS n_revisions, COUNT(*) FILTER (WHERE late) AS n_late,
+  MIN(ts) FILTER (WHERE late) AS first_late_ts, MAX(seq) AS newest_seq, arg_max(late, seq) AS newest_is_late
+FROM flagged GROUP BY date HAVING COUNT(*) FILTER (WHERE late) > 0""",
+)
+RATE_REVISION_DRIFT_SQL = _sql(
+    f"""{MESSAGES},
+per_seq AS (
+  SELECT seq, MIN(ts) AS ts, any_value(date) AS date, any_value(doc) AS doc
+  FROM decoded WHERE date IS NOT NULL GROUP BY seq
+),
+{rate_rows("revisions", "per_seq", "date", carry="seq")}""",
+    """SELECT date, currency, COUNT(*) AS n_revisions, arg_min(rate, seq) AS first_rate,
+  arg_max(rate, seq) AS newest_rate,
+  CASE WHEN arg_min(rate, seq) = 0 THEN NULL
+       ELSE (arg_max(rate, seq) - arg_min(rate, seq)) / arg_min(rate, seq) END AS rel_change
+FROM revisions GROUP BY date, currency HAVING COUNT(*) >= 2""",
+)
 STREAM_RATE_TABLE_SQL = _sql(STREAM_RATES, "SELECT date, base, currency, rate, seq FROM stream_rates")
 STREAM_VS_FILES_RATE_DIFF_SQL = _sql(
     f"{STREAM_RATES},\n{RATES}",
@@ -493,6 +516,8 @@ BY_QUERY = {
     "daily_withdrawal_ranking": DAILY_WITHDRAWAL_RANKING_SQL,
     "rate_flatten": RATE_FLATTEN_SQL,
     "stream_rate_table": STREAM_RATE_TABLE_SQL,
+    "late_rate_corrections": LATE_RATE_CORRECTIONS_SQL,
+    "rate_revision_drift": RATE_REVISION_DRIFT_SQL,
     "stream_vs_files_rate_diff": STREAM_VS_FILES_RATE_DIFF_SQL,
     "daily_validation": DAILY_VALIDATION_SQL,
     "reject_sink": REJECT_SINK_SQL,
