@@ -44,9 +44,10 @@ def ingest_feed(
 ) -> DataFrame:
     """Parse, quarantine and store drop-file lines; returns the stored typed rows.
 
-    The parsed lines feed two sinks, so they are persisted for the two writes.
+    The parsed lines feed two sinks, so they are kept on local disk for the two
+    writes instead of being split a second time.
     """
-    parsed = parse_feed(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_feed(lines).persist(StorageLevel.DISK_ONLY)
     try:
         storage.write_partitions(
             parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames()),

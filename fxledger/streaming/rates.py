@@ -93,7 +93,8 @@ def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
 def merge_batch(batch: DataFrame, landing_root: str) -> None:
     """Merge one batch of messages into the landed newest revisions."""
     spark = batch.sparkSession
-    newest = latest_revisions(decode_with_value(batch)).checkpoint(eager=True)
+    newest = latest_revisions(decode_with_value(batch))
+    # One row per date of the batch: bounded by the days a batch covers.
     dates = [r[0] for r in newest.select("date").collect()]
     if not dates:
         return
