@@ -90,3 +90,16 @@ def backfill_rates(
         .where(F.col("date").between(F.lit(first), F.lit(last)))
         .select("date", "base", "body")
     )
+
+
+def landed_rate_objects(spark: SparkSession, landing_root: str, folder: str = "exchange_rates") -> DataFrame:
+    """The landed bodies as rate objects (path, body, modified), path ``<folder>/<date>.json``.
+
+    Every rate reader then works on the landing as on any store of rate objects.
+    """
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(landing_root)
+    return landed.select(
+        F.format_string("%s/%s.json", F.lit(folder), F.date_format("date", "yyyy-MM-dd")).alias("path"),
+        F.col("body"),
+        F.lit(None).cast("timestamp_ntz").alias("modified"),
+    )

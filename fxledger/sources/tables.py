@@ -38,7 +38,8 @@ def rate_objects_from_folder(spark: SparkSession, root: str, prefix: str = "") -
 
     Gives the same (path, body, modified) shape as :func:`read_rate_objects`,
     with ``path`` relative to ``root`` (prefixed with ``prefix``), so every
-    rate reader works on either form.
+    rate reader works on either form.  Files whose names start with ``_`` or
+    ``.`` (job markers, temporary files) are not listed by Spark.
     """
     from pyspark.sql import functions as F
 

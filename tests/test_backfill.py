@@ -31,3 +31,34 @@ def test_stops_at_first_failure_and_replaces(spark, scratch):
     rows = again.collect()
     assert len(rows) == 3 and all(r["body"].startswith('{"base": "USD"') for r in rows)
     assert spark.read.parquet(f"{scratch}/landing").count() == 3
+
+
+def test_landed_bodies_feed_the_rate_table(spark, scratch):
+    from fxledger.operators import rates
+    from fxledger.sources.backfill import landed_rate_objects
+
+    backfill_rates(spark, "2024-01-01", "2024-01-03", "EUR", fake_fetch, f"{scratch}/landing", f"{scratch}/f")
+    table = rates.rate_table(landed_rate_objects(spark, f"{scratch}/landing"))
+    got = sorted((str(r["date"]), r["currency"], r["rate"]) for r in table.collect())
+    assert got == [(f"2024-01-0{d}", "EUR", 0.9) for d in (1, 2, 3)]
+
+
+def test_rate_objects_from_a_folder_of_files(spark, scratch):
+    import os
+
+    from fxledger.operators import rates
+    from fxledger.sources.tables import rate_objects_from_folder
+
+    local = scratch.removeprefix("file:")
+    os.makedirs(f"{local}/docs", exist_ok=True)
+    for day in ("2024-01-01", "2024-01-02"):
+        with open(f"{local}/docs/{day}.json", "w") as f:
+            f.write('{\n "base": "USD",\n "rates": {"EUR": 0.9}\n}\n')
+    with open(f"{local}/docs/_SUCCESS", "w") as f:
+        f.write("")
+    objs = rate_objects_from_folder(spark, f"{scratch}/docs", prefix="exchange_rates/")
+    # Marker files such as _SUCCESS are hidden from Spark's file listing.
+    assert sorted(r["path"] for r in objs.collect()) == [
+        "exchange_rates/2024-01-01.json", "exchange_rates/2024-01-02.json"
+    ]
+    assert rates.rate_table(objs).count() == 4
