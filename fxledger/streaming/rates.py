@@ -61,6 +61,41 @@ def read_message_stream(
     return reader.parquet(folder)
 
 
+def read_kafka_message_stream(
+    spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest"
+) -> DataFrame:
+    """A streaming DataFrame of (key, value, seq, ts) messages from a Kafka topic.
+
+    Needs the Spark Kafka connector on the cluster.  Messages are keyed by
+    date, so a date's revisions share a partition and its offset orders them;
+    the offset serves as ``seq``.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("offset").alias("seq"),
+        F.col("timestamp").cast("timestamp_ntz").alias("ts"),
+    )
+
+
+def write_kafka_messages(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish (key, value) messages to a Kafka topic (needs the Spark Kafka connector)."""
+    (
+        messages.select("key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
 def latest_revisions(decoded: DataFrame) -> DataFrame:
     """(date, seq, base, value): per payload date, the message with the highest seq."""
     return (
@@ -157,8 +192,10 @@ __all__ = [
     "latest_revisions",
     "publish_rate_documents",
     "read_landing",
+    "read_kafka_message_stream",
     "read_message_stream",
     "start_landing",
     "stream_rate_table",
+    "write_kafka_messages",
     "write_messages",
 ]

@@ -81,3 +81,21 @@ def test_ingest_is_idempotent(spark, scratch):
     assert quarantined == len(brute_feed.parse(LINES)[1])
     late = feed.late_row_dates(again).collect()
     assert late == [] or all(r["Date"] < r["drop_date"] for r in late)
+
+
+def test_csv_files_read_like_the_line_parser(spark, scratch):
+    from fxledger.sources.csv_files import read_transaction_csv
+
+    local = scratch.removeprefix("file:")
+    plain = [l for l in LINES if l[0].startswith("branch_1/")]
+    indexed = [l for l in LINES if l[0].startswith("branch_2/")]
+    for name, lines in (("plain", plain), ("indexed", indexed)):
+        os.makedirs(f"{local}/{name}", exist_ok=True)
+        with open(f"{local}/{name}/drop.csv", "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(line for _, _, line in sorted(lines, key=lambda l: l[1])) + "\n")
+    for name, lines, flag in (("plain", plain, False), ("indexed", indexed, True)):
+        got = read_transaction_csv(spark, f"{scratch}/{name}", indexed=flag).drop("file_name")
+        rows, _, indexed_rows = brute_feed.parse(lines)
+        expected = [r[2:] for r in indexed_rows] if flag else [(None, *r[2:]) for r in rows]
+        problem = diff([tuple(r) for r in got.collect()], expected)
+        assert not problem, problem
