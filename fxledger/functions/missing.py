@@ -1,4 +1,4 @@
-"""Missing-value texts: the tokens a CSV reader of the original pipeline read as NA."""
+"""Missing-value texts: tokens that stand for a missing cell in the feeds."""
 
 from __future__ import annotations
 

@@ -88,9 +88,9 @@ RATE_TABLE_SCHEMA = struct_of(
     ]
 )
 
-# Texts that pandas' CSV reader turns into a missing value by default; the
-# original validator relied on them, so a currency or cell equal to one of
-# these (case and spaces count) is treated as missing.
+# Missing-value texts: the tokens that pandas' CSV reader reads as a missing
+# value by default.  Feeds written through pandas carry them, so a currency or
+# cell equal to one of these (case and spaces count) is treated as missing.
 MISSING_TEXTS = (
     "",
     "NA",
