@@ -7,7 +7,7 @@ Landing consumes the topic with Structured Streaming and keeps, for every
 payload date, the whole document of the highest ``seq``.  Each micro-batch is
 merged with the rows already landed for its dates (highest seq wins), the
 merged rows are materialized in the shared checkpoint folder, and only then
-are the dates' partitions replaced.  A replayed or stale message therefore
+are the months holding those dates replaced.  A replayed or stale message therefore
 never replaces a newer revision, and stopping and restarting the query from
 its checkpoint gives the same final table as one uninterrupted run.  No
 watermark is used: an old date may be corrected at any time.
@@ -26,7 +26,9 @@ from fxledger.functions.dates import iso_date
 from fxledger.functions.documents import rate_document
 from fxledger.sources.messages import decode_messages
 
-LANDED_SCHEMA = "seq bigint, base string, value string, date date"
+# The landing holds one document per day, stored by calendar month: a batch
+# rewrites only the months it touches, and the store keeps few folders.
+LANDED_SCHEMA = "date date, seq bigint, base string, value string, month date"
 LANDED_COLUMNS = ("date", "seq", "base", "value")
 
 
@@ -121,21 +123,32 @@ def decode_with_value(messages: DataFrame) -> DataFrame:
     )
 
 
+def _stored(spark: SparkSession, landing_root: str) -> DataFrame:
+    return spark.read.schema(LANDED_SCHEMA).parquet(landing_root)
+
+
 def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(landing_root).select(*LANDED_COLUMNS)
+    """(date, seq, base, value): the landed newest document of every date."""
+    return _stored(spark, landing_root).select(*LANDED_COLUMNS)
+
+
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("month", F.trunc(F.col("date"), "month"))
 
 
 def merge_batch(batch: DataFrame, landing_root: str) -> None:
     """Merge one batch of messages into the landed newest revisions."""
     spark = batch.sparkSession
-    newest = latest_revisions(decode_with_value(batch))
-    # One row per date of the batch: bounded by the days a batch covers.
-    dates = [r[0] for r in newest.select("date").collect()]
-    if not dates:
+    newest = _with_month(latest_revisions(decode_with_value(batch)))
+    # One row per month of the batch: bounded by the days a batch covers.
+    months = [r[0] for r in newest.select("month").distinct().collect()]
+    if not months:
         return
-    landed = read_landing(spark, landing_root).where(F.col("date").isin(dates))
-    merged = latest_revisions(landed.unionByName(newest)).checkpoint(eager=True)
-    storage.write_partitions(merged.select("seq", "base", "value", "date"), landing_root, ["date"])
+    landed = _stored(spark, landing_root).where(F.col("month").isin(months))
+    merged = _with_month(
+        latest_revisions(landed.select(*LANDED_COLUMNS).unionByName(newest.select(*LANDED_COLUMNS)))
+    ).checkpoint(eager=True)
+    storage.write_partitions(merged, landing_root, ["month"])
 
 
 def start_landing(
@@ -147,7 +160,7 @@ def start_landing(
 ) -> StreamingQuery:
     """Start the landing query; ``available_now`` drains what has arrived and stops."""
     spark = stream.sparkSession
-    spark.createDataFrame([], LANDED_SCHEMA).write.mode("append").partitionBy("date").parquet(
+    spark.createDataFrame([], LANDED_SCHEMA).write.mode("append").partitionBy("month").parquet(
         landing_root
     )
     writer = (
