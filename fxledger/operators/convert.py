@@ -111,17 +111,21 @@ def normalize_to_base(
 
 
 def convert_to_target(
-    clean: DataFrame, rates: DataFrame | RateLookup, target: str = "SGD"
+    clean: DataFrame,
+    rates: DataFrame | RateLookup,
+    target: str = "SGD",
+    legs_to_convert: tuple[Leg, ...] = LEGS,
 ) -> DataFrame:
     """Both legs expressed in ``target`` from rates of a common base.
 
     A zero amount gives 0.0; a leg already in ``target`` keeps its amount;
     otherwise amount / rate(currency) * rate(target), null when either rate is
-    missing or zero.
+    missing or zero.  Legs not in ``legs_to_convert`` get a null converted
+    amount and cost no lookup, for reports that use one leg only.
     """
     lookup = _as_lookup(rates)
     out = clean
-    for leg in LEGS:
+    for leg in legs_to_convert:
         out = attach_rate(out, lookup, leg)
     out = out.join(lookup.for_currency(target, "_target_rate"), on="Date", how="left")
     t = F.col("_target_rate")
@@ -144,7 +148,12 @@ def convert_to_target(
         "Deposit_amt",
         "Deposit_currency",
         F.lit(target).alias("target_currency"),
-        *[to_target(leg).alias(leg.normalized) for leg in LEGS],
+        *[
+            (to_target(leg) if leg in legs_to_convert else F.lit(None).cast("double")).alias(
+                leg.normalized
+            )
+            for leg in LEGS
+        ],
     )
 
 

@@ -198,12 +198,22 @@ def _sgd_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert_to_target(spark, data_dir, TARGET)
 
 
+def _sgd_leg(spark: SparkSession, data_dir: str, leg) -> DataFrame:
+    return convert.convert_to_target(
+        _clean(spark, data_dir), _rate_table(spark, data_dir), TARGET, legs_to_convert=(leg,)
+    )
+
+
 def monthly_withdrawal_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_leg_total(_sgd_rows(spark, data_dir), "normalized_withdrawal", "total_withdrawal")
+    return reports.monthly_leg_total(
+        _sgd_leg(spark, data_dir, WITHDRAWAL), "normalized_withdrawal", "total_withdrawal"
+    )
 
 
 def monthly_deposit_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_leg_total(_sgd_rows(spark, data_dir), "normalized_deposit", "total_deposit")
+    return reports.monthly_leg_total(
+        _sgd_leg(spark, data_dir, DEPOSIT), "normalized_deposit", "total_deposit"
+    )
 
 
 def account_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
