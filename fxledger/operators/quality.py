@@ -76,14 +76,15 @@ def rejected_rows(txns: DataFrame) -> DataFrame:
     )
 
 
-def outcome(flagged: DataFrame) -> Column:
+def outcome() -> Column:
+    """'clean' when neither flag is set, else 'rejected' (needs flag1 and flag2)."""
     return F.when(_is_clean(), F.lit("clean")).otherwise(F.lit("rejected"))
 
 
 def validation_outcomes(txns: DataFrame) -> DataFrame:
     """(row_id, flag1, flag2, outcome) of every row."""
     flagged = flag_transactions(txns)
-    return flagged.select("row_id", "flag1", "flag2", outcome(flagged).alias("outcome"))
+    return flagged.select("row_id", "flag1", "flag2", outcome().alias("outcome"))
 
 
 def null_profile(txns: DataFrame) -> DataFrame:

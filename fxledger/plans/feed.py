@@ -76,7 +76,7 @@ def feed_validation(ingested: DataFrame) -> DataFrame:
         "Date",
         "flag1",
         "flag2",
-        quality.outcome(flagged).alias("outcome"),
+        quality.outcome().alias("outcome"),
     )
 
 

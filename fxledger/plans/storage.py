@@ -17,6 +17,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -163,7 +164,7 @@ def clear_partitions(
         return
     part_cols = set(specs[0])
     data_fields = [f for f in schema if f.name not in part_cols]
-    view = f"empty_rows_{abs(hash(table))}"
+    view = f"empty_rows_{uuid.uuid4().hex[:12]}"
     spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(view)
     cols = ", ".join(f"`{f.name}`" for f in data_fields)
     for spec in specs:

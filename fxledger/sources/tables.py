@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxledger.schema import (
     FEED_LINES_SCHEMA,
@@ -41,19 +44,12 @@ def rate_objects_from_folder(spark: SparkSession, root: str, prefix: str = "") -
     rate reader works on either form.  Files whose names start with ``_`` or
     ``.`` (job markers, temporary files) are not listed by Spark.
     """
-    from pyspark.sql import functions as F
-
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    base = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _quote_regex(base.split(":", 1)[-1]), "")
+    # Listed paths are full URIs; keep what follows the root folder.
+    folder = root.split(":", 1)[-1].rstrip("/") + "/"
+    relative = F.regexp_replace(F.col("path"), "^.*?" + re.escape(folder), "")
     return raw.select(
-        F.concat(F.lit(prefix), rel).alias("path"),
+        F.concat(F.lit(prefix), relative).alias("path"),
         F.col("content").cast("string").alias("body"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
     )
-
-
-def _quote_regex(text: str) -> str:
-    import re
-
-    return re.escape(text)
