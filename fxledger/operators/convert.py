@@ -34,7 +34,20 @@ class RateLookup:
 
     @classmethod
     def of(cls, rates: DataFrame, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> "RateLookup":
-        return cls(SizedSide.of(rates.select("date", "currency", "rate"), max_broadcast_rows))
+        """Check and materialize a rate table for lookups.
+
+        Amounts divided by rates of different bases would land in different
+        currencies, so a table mixing bases is refused; combine such documents
+        with :func:`fxledger.operators.rates.rebase_rates` and a target first.
+        """
+        keep = [c for c in ("date", "currency", "rate", "base") if c in rates.columns]
+        sized = SizedSide.of(rates.select(*keep), max_broadcast_rows)
+        if "base" in keep:
+            # One value per base in use: a handful at most.
+            bases = [r[0] for r in sized.df.select("base").distinct().limit(2).collect()]
+            if len(bases) > 1:
+                raise ValueError(f"rate table mixes bases {sorted(map(str, bases))}; rebase it to a target")
+        return cls(sized)
 
     def for_leg(self, key: str, rate_name: str) -> DataFrame:
         r = self.sized.df.select(

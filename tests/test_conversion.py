@@ -95,3 +95,16 @@ def test_large_rate_table_falls_back_to_shuffle_join(clean, rate_rows):
     assert not lookup.sized.broadcast
     got = _pairs(convert.normalize_to_base(clean, lookup))
     assert got[1] == (200.0, 0.0)
+
+
+def test_mixed_bases_are_refused(spark):
+    day = "2024-05-01"
+    docs = objects(
+        spark,
+        [
+            (f"exchange_rates/{day}.json", rate_doc({"EUR": 0.5}, day=day)),
+            ("exchange_rates/2024-05-02.json", rate_doc({"USD": 2.0}, base="EUR", day="2024-05-02")),
+        ],
+    )
+    with pytest.raises(ValueError):
+        convert.RateLookup.of(rates.rate_table(docs))
