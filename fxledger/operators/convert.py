@@ -41,13 +41,13 @@ class RateLookup:
         with :func:`fxledger.operators.rates.rebase_rates` and a target first.
         """
         keep = [c for c in ("date", "currency", "rate", "base") if c in rates.columns]
-        sized = SizedSide.of(rates.select(*keep), max_broadcast_rows)
-        if "base" in keep:
-            # One value per base in use: a handful at most.
-            bases = [r[0] for r in sized.df.select("base").distinct().limit(2).collect()]
-            if len(bases) > 1:
-                raise ValueError(f"rate table mixes bases {sorted(map(str, bases))}; rebase it to a target")
-        return cls(sized)
+        checked = rates.select(*keep).checkpoint(eager=True)
+        # One pass over the materialized table gives its size and its bases.
+        base_count = F.count_distinct("base") if "base" in keep else F.lit(1)
+        stats = checked.agg(F.count(F.lit(1)).alias("n"), base_count.alias("bases")).first()
+        if stats["bases"] > 1:
+            raise ValueError("rate table mixes bases; rebase it to a target currency first")
+        return cls(SizedSide(checked, stats["n"] <= max_broadcast_rows))
 
     def for_leg(self, key: str, rate_name: str) -> DataFrame:
         r = self.sized.df.select(

@@ -99,3 +99,13 @@ def test_csv_files_read_like_the_line_parser(spark, scratch):
         expected = [r[2:] for r in indexed_rows] if flag else [(None, *r[2:]) for r in rows]
         problem = diff([tuple(r) for r in got.collect()], expected)
         assert not problem, problem
+
+
+def test_spreading_leaves_well_split_scans_alone(spark):
+    from fxledger.sources.feed_csv import spread_lines
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.createDataFrame(LINES, FEED_LINES_SCHEMA).coalesce(1)
+    assert spread_lines(narrow).rdd.getNumPartitions() == cores
+    wide = spark.createDataFrame(LINES, FEED_LINES_SCHEMA).repartition(cores * 2)
+    assert spread_lines(wide) is wide
