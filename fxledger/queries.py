@@ -71,14 +71,17 @@ def _store(spark: SparkSession, label: str) -> daily.LedgerStore:
 
 
 def run_date_filter(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Transactions of one run date, unchanged, before any validation."""
     return quality.run_date_filter(_txns(spark, data_dir), run_date)
 
 
 def amount_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with null/NaN amounts as 0.0 and missing-value currency texts as null."""
     return quality.fill_amounts(_txns(spark, data_dir))
 
 
 def integrity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """flag1/flag2 per transaction: a non-zero leg without a currency."""
     return quality.flag_transactions(_txns(spark, data_dir)).select(
         "row_id", "Account_ID", "Date", "Withdrawal_amt", "Withdrawal_currency",
         "Deposit_amt", "Deposit_currency", "flag1", "flag2",
@@ -86,34 +89,42 @@ def integrity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated transactions whose legs both pass the integrity rule, with filled values."""
     return _clean(spark, data_dir)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated transactions with at least one flagged leg, flags included."""
     return quality.rejected_rows(_txns(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column before and after the amount fill, in one pass."""
     return quality.null_profile(_txns(spark, data_dir))
 
 
 def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with the Year, Month and Day partition columns of the history."""
     return calendar.with_calendar_columns(_clean(spark, data_dir))
 
 
 def date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed value date (ISO or day first), its lag behind Date, and Date as dd.MM.yy."""
     return calendar.date_formats(_txns(spark, data_dir))
 
 
 def daily_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction date, how validation splits the rows and the reject share."""
     return quality.daily_quality_summary(_txns(spark, data_dir))
 
 
 def repeated_transaction_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of rows equal in every column but row_id, reported, never removed."""
     return quality.repeated_transaction_groups(_txns(spark, data_dir))
 
 
 def stage_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The n clean rows with the smallest row_id, for a person checking a run."""
     return reports.stage_preview(_clean(spark, data_dir), n)
 
 
@@ -121,28 +132,34 @@ def stage_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def rate_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate table of every landed daily document, dated by file name."""
     return _rate_table(spark, data_dir)
 
 
 def rate_day_scan(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Rate rows of the single document of a run date, as the daily job reads them."""
     return rates.rate_day(_objects(spark, data_dir), run_date)
 
 
 def legacy_rate_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate rows of the older SGD-based documents, dated by file name."""
     return rates.legacy_rate_table(_objects(spark, data_dir))
 
 
 def rate_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate objects that add no rows or look suspect, with the reason, for refetching."""
     return rates.rate_file_audit(_objects(spark, data_dir))
 
 
 def rate_calendar_gaps(
     spark: SparkSession, data_dir: str, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
 ) -> DataFrame:
+    """Calendar days without a usable rate document, with their run of missing days."""
     return rates.rate_calendar_gaps(_rate_table(spark, data_dir), start, end)
 
 
 def mixed_base_guard(spark: SparkSession, data_dir: str, target: str | None = "USD") -> DataFrame:
+    """Rates of both folders per unit of a target; fails without a target when bases differ."""
     objects = _objects(spark, data_dir)
     return rates.rebase_rates(
         {
@@ -157,22 +174,27 @@ def mixed_base_guard(spark: SparkSession, data_dir: str, target: str | None = "U
 
 
 def withdrawal_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with the rate of their withdrawal currency on their own date."""
     return convert.attach_rate(_clean(spark, data_dir), _rate_table(spark, data_dir), WITHDRAWAL)
 
 
 def deposit_rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with the rate of their deposit currency on their own date."""
     return convert.attach_rate(_clean(spark, data_dir), _rate_table(spark, data_dir), DEPOSIT)
 
 
 def normalize_to_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with both legs converted to the rates' base (USD): the processed rows."""
     return convert.normalize_to_base(_clean(spark, data_dir), _rate_table(spark, data_dir))
 
 
 def convert_to_target(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
+    """Clean rows with both legs expressed in a target currency (SGD by default)."""
     return convert.convert_to_target(_clean(spark, data_dir), _rate_table(spark, data_dir), target)
 
 
 def casefold_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion to USD matching upper-cased currency codes."""
     out = convert.normalize_to_base(_clean(spark, data_dir), _rate_table(spark, data_dir), casefold=True)
     return out.select(
         "row_id", "Date", "Withdrawal_amt", "Withdrawal_currency", "Deposit_amt",
@@ -182,10 +204,12 @@ def casefold_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-zero legs without a positive rate on their date, which totals would skip."""
     return convert.missing_rate_audit(_clean(spark, data_dir), _rate_table(spark, data_dir))
 
 
 def legacy_sgd_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows of the older documents' days converted straight into SGD."""
     return convert.convert_with_documents(
         _clean(spark, data_dir), rates.legacy_rate_table(_objects(spark, data_dir))
     )
@@ -205,40 +229,48 @@ def _sgd_leg(spark: SparkSession, data_dir: str, leg) -> DataFrame:
 
 
 def monthly_withdrawal_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SGD withdrawals per calendar month, counting rows that could not be converted."""
     return reports.monthly_leg_total(
         _sgd_leg(spark, data_dir, WITHDRAWAL), "normalized_withdrawal", "total_withdrawal"
     )
 
 
 def monthly_deposit_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SGD deposits per calendar month, counting rows that could not be converted."""
     return reports.monthly_leg_total(
         _sgd_leg(spark, data_dir, DEPOSIT), "normalized_deposit", "total_deposit"
     )
 
 
 def account_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and month: SGD totals of both legs and row counts."""
     return reports.account_monthly_totals(_sgd_rows(spark, data_dir))
 
 
 def avg_monthly_deposit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's mean monthly SGD deposit over its months with clean rows."""
     return reports.avg_monthly_deposit(account_monthly_totals(spark, data_dir))
 
 
 def top_accounts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k accounts with the highest average monthly SGD deposit, ranked."""
     return reports.top_accounts(avg_monthly_deposit(spark, data_dir), k)
 
 
 def monthly_currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, leg and currency as written: legs that moved money and their total."""
     return reports.monthly_currency_mix(_clean(spark, data_dir))
 
 
 def monthly_active_accounts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct accounts per month (HyperLogLog++), exact row counts."""
     return reports.monthly_active_accounts_approx(_clean(spark, data_dir))
 
 
 def daily_withdrawal_ranking(
     spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE
 ) -> DataFrame:
+    """One day's processed rows numbered by converted withdrawal, largest first."""
     day = quality.clean_rows(quality.run_date_filter(_txns(spark, data_dir), run_date))
     processed = convert.normalize_to_base(day, rates.rate_day(_objects(spark, data_dir), run_date))
     ranked = with_positions(
@@ -251,14 +283,17 @@ def daily_withdrawal_ranking(
 
 
 def raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the raw drop files (fixed schema, missing texts as null)."""
     return feed_csv.raw_csv_rows(feed_csv.parse_feed(_lines(spark, data_dir)))
 
 
 def indexed_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of drop files written with a leading row index, the index kept apart."""
     return feed_csv.indexed_csv_rows(feed_csv.parse_feed(_lines(spark, data_dir)))
 
 
 def schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-file lines that do not fit the schema or lack a valid date, with the reason."""
     return feed_csv.malformed_lines(feed_csv.parse_feed(_lines(spark, data_dir)))
 
 
@@ -268,18 +303,22 @@ def _ingested(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
 
 
 def raw_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All drop files ingested into a typed table, malformed lines quarantined."""
     return _ingested(spark, data_dir, "raw_feed_ingest")
 
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integrity rule applied to ingested drop-file rows: clean or rejected."""
     return feed.feed_validation(_ingested(spark, data_dir, "feed_validation"))
 
 
 def late_row_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction dates that received rows in later drop files and need a rerun."""
     return feed.late_row_dates(_ingested(spark, data_dir, "late_row_dates"))
 
 
 def feed_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole conversion from raw drop files: parse, validate, convert to USD."""
     return feed.run_feed_normalization(
         spark, _lines(spark, data_dir), _objects(spark, data_dir),
         session.new_run_dir(spark, "feed_normalization"),
@@ -287,6 +326,7 @@ def feed_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drop file: lines skipped, malformed, clean, rejected and late."""
     return feed.feed_file_quality(_lines(spark, data_dir))
 
 
@@ -294,6 +334,7 @@ def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_validation(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """One run date validated and written as clean and reject CSVs; the outcome per row."""
     store = _store(spark, "daily_validation")
     flagged, _ = daily.validate_days(spark, _txns(spark, data_dir), store, run_date)
     flagged.unpersist()
@@ -307,6 +348,7 @@ def daily_validation(spark: SparkSession, data_dir: str, run_date: dt.date = RUN
 
 
 def reject_sink(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """A run date's rejected rows written to that date's CSV folder, read back."""
     store = _store(spark, "reject_sink")
     flagged, _ = daily.validate_days(spark, _txns(spark, data_dir), store, run_date)
     flagged.unpersist()
@@ -314,6 +356,7 @@ def reject_sink(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE
 
 
 def clean_staging_sink(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """A run date's clean rows written to the staging CSV folder, read back."""
     store = _store(spark, "clean_staging_sink")
     day = quality.clean_rows(quality.run_date_filter(_txns(spark, data_dir), run_date))
     storage.write_csv(day, store.staging, mode="overwrite")
@@ -325,6 +368,7 @@ def _day_clean(spark: SparkSession, data_dir: str, run_date: dt.date) -> DataFra
 
 
 def bronze_append(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """A day's clean rows appended to an empty history twice, as an append-mode rerun does."""
     store = _store(spark, "bronze_append")
     day = _day_clean(spark, data_dir, run_date)
     # A rerun in append mode stores the day a second time.
@@ -341,6 +385,7 @@ def _ingest_day(spark: SparkSession, txns: DataFrame, store: daily.LedgerStore,
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """A day's clean rows stored in the history (run twice) and registered, read back by name."""
     store = _store(spark, "bronze_ingest")
     txns = _txns(spark, data_dir)
     for _ in range(2):
@@ -349,6 +394,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DA
 
 
 def bronze_partition_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History partitions registered in a catalog table; unregistered ones stay invisible."""
     store = _store(spark, "bronze_partition_register")
     txns = _txns(spark, data_dir)
     for d in (RUN_DATE, NEXT_DATE, RUN_DATE):
@@ -366,6 +412,7 @@ def bronze_partition_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history written by Year/Month/Day and read back from its folders."""
     store = _store(spark, "bronze_scan")
     storage.write_partitions(
         calendar.with_calendar_columns(_clean(spark, data_dir)).select(*BRONZE_SCHEMA.fieldNames()),
@@ -378,6 +425,7 @@ def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_partition_load(
     spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE
 ) -> DataFrame:
+    """One day loaded from the history by its partition values."""
     store = _store(spark, "incremental_partition_load")
     storage.write_partitions(
         calendar.with_calendar_columns(_clean(spark, data_dir)).select(*BRONZE_SCHEMA.fieldNames()),
@@ -388,6 +436,7 @@ def incremental_partition_load(
 
 
 def processed_overwrite(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """All processed dates written, then one date again; the others survive."""
     store = _store(spark, "processed_overwrite")
     lookup = convert.RateLookup.of(_rate_table(spark, data_dir))
     processed = convert.normalize_to_base(_clean(spark, data_dir), lookup)
@@ -399,11 +448,13 @@ def processed_overwrite(spark: SparkSession, data_dir: str, run_date: dt.date =
 
 
 def daily_normalization(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The daily job for one run date; its processed partition read back."""
     store = _store(spark, "daily_normalization")
     return daily.run_daily(spark, _txns(spark, data_dir), _objects(spark, data_dir), store, run_date)
 
 
 def full_history_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date converted at its own rates and the processed table rewritten."""
     store = _store(spark, "full_history_normalization")
     return daily.run_full_history(spark, _txns(spark, data_dir), _objects(spark, data_dir), store)
 
@@ -411,6 +462,7 @@ def full_history_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_range_rerun(
     spark: SparkSession, data_dir: str, start: dt.date = RERUN_START, end: dt.date = RERUN_END
 ) -> DataFrame:
+    """The daily job rerun over a date range on top of the full history."""
     store = _store(spark, "date_range_rerun")
     txns, objects = _txns(spark, data_dir), _objects(spark, data_dir)
     daily.run_full_history(spark, txns, objects, store)
@@ -419,6 +471,7 @@ def date_range_rerun(
 
 
 def processed_table_publish(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The processed folder published as a catalog table and refreshed after a run."""
     store = _store(spark, "processed_table_publish")
     txns, objects = _txns(spark, data_dir), _objects(spark, data_dir)
     # Publish every date but the run date, then let the daily job add it.
@@ -432,10 +485,12 @@ def processed_table_publish(spark: SparkSession, data_dir: str, run_date: dt.dat
 
 
 def rate_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rate message decoded into base, payload date and a map of rates."""
     return messages.decode_messages(_messages(spark, data_dir))
 
 
 def rate_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per revision and currency of the rate messages."""
     return messages.flatten_revisions(messages.decode_messages(_messages(spark, data_dir)))
 
 
@@ -444,16 +499,19 @@ def _latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate table of the newest document per date on the topic."""
     return rate_stream.stream_rate_table(_latest_documents(spark, data_dir))
 
 
 def stream_vs_files_rate_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates of the topic missing from, or differing from, the daily rate files."""
     return rate_stream.compare_with_files(
         rate_stream.stream_rate_table(_latest_documents(spark, data_dir)), _rate_table(spark, data_dir)
     )
 
 
 def rate_stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid daily document published as one keyed JSON message."""
     folder = session.new_run_dir(spark, "rate_stream_publish")
     rate_stream.write_messages(rate_stream.publish_rate_documents(_rate_table(spark, data_dir)), folder)
     return spark.read.schema("key string, value string").json(folder)
