@@ -38,7 +38,7 @@ def parse(lines):
     for f, items in files.items():
         items.sort()
         header = items[0][1]
-        if header.startswith("﻿"):
+        if header.startswith("\ufeff"):
             header = header[1:]
         if header.endswith("\r"):
             header = header[:-1]

@@ -24,7 +24,7 @@ LINES = [
     ("branch_1/txn_2024-11-29.csv", 8, "1,2024-11-29,Too many,,x,1,USD,0,,5,9"),
     ("branch_1/txn_2024-11-29.csv", 9, "x1,2024-11-29,Word id,,x,1,USD,0,,5"),
     ("branch_1/txn_2024-11-29.csv", 10, "2,2024-11-29,Crlf,,x,None,N/A,null,USD,7\r"),
-    ("branch_2/txn_2024-11-30.csv", 1, "﻿," + H + "\r"),
+    ("branch_2/txn_2024-11-30.csv", 1, "\ufeff," + H + "\r"),
     ("branch_2/txn_2024-11-30.csv", 2, "0,3,2024-11-30,Indexed,,x,1,USD,0,,5\r"),
     ("branch_2/txn_2024-11-30.csv", 3, "z,3,2024-11-30,Bad index,,x,1,USD,0,,5\r"),
     ("branch_2/txn_2024-11-30.csv", 4, "\r"),
