@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fxledger.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, SizedSide
-from fxledger.schema import LEGS, PROCESSED_COLUMNS, TXN_COLUMNS, Leg
+from fxledger.schema import LEGS, PROCESSED_COLUMNS, Leg
 
 log = logging.getLogger(__name__)
 
@@ -225,7 +225,7 @@ def convert_with_documents(clean: DataFrame, rates: DataFrame) -> DataFrame:
 
 __all__ = [
     "RateLookup",
-    "TXN_COLUMNS",
+    "checked_rates",
     "attach_rate",
     "convert_to_target",
     "convert_with_documents",

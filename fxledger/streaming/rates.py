@@ -24,7 +24,6 @@ from fxledger.plans import storage
 from fxledger.schema import RATE_MESSAGES_SCHEMA
 from fxledger.functions.dates import iso_date
 from fxledger.functions.documents import rate_document
-from fxledger.sources.messages import decode_messages
 
 # The landing holds one document per day, stored by calendar month: a batch
 # rewrites only the months it touches, and the store keeps few folders.
@@ -201,7 +200,7 @@ def compare_with_files(stream_rates: DataFrame, file_rates: DataFrame, tolerance
 
 __all__ = [
     "compare_with_files",
-    "decode_messages",
+    "decode_with_value",
     "latest_revisions",
     "publish_rate_documents",
     "read_landing",
