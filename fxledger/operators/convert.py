@@ -14,6 +14,7 @@ missing or zero rate gives null.  Nothing is rounded.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -71,7 +72,7 @@ def checked_rates(build: Callable[[Observation], DataFrame]) -> RateLookup:
     The lookup is materialized at once, so the counts of documents read and of
     documents that add no rows are known before any transaction is converted.
     """
-    seen = Observation("rate_documents")
+    seen = Observation(f"rate_documents_{uuid.uuid4().hex[:12]}")
     lookup = RateLookup.of(build(seen))
     counts = seen.get
     log.info(
