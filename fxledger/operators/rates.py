@@ -10,6 +10,8 @@ convert.  A missing day never borrows another day's rates.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from fxledger.functions.dates import iso_date
 from fxledger.functions.documents import is_json_number, rate_document, with_base_entry
 from fxledger.schema import LEGACY_RATES_FOLDER, RATES_FOLDER
 
+log = logging.getLogger(__name__)
+
 
 def document_path_pattern(folder: str) -> str:
     return rf"^{folder}/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.json$"
@@ -74,6 +78,21 @@ def rate_table(
     return flatten_rates(docs)
 
 
+def counted_rate_table(objects: DataFrame, folder: str = RATES_FOLDER) -> tuple[DataFrame, dict]:
+    """The rate table, materialized once, with the counts of documents read and
+    of documents that add no rows (logged as well)."""
+    seen = Observation(f"rate_documents_{uuid.uuid4().hex[:12]}")
+    table = rate_table(objects, folder, seen).checkpoint(eager=True)
+    counts = seen.get
+    log.info(
+        "%s: %s documents, %s adding no rows",
+        folder,
+        counts.get("documents"),
+        counts.get("documents_without_rows"),
+    )
+    return table, counts
+
+
 def legacy_rate_table(objects: DataFrame) -> DataFrame:
     """Rate rows of the older SGD-based documents, dated by file name."""
     return rate_table(objects, LEGACY_RATES_FOLDER)

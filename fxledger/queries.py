@@ -132,8 +132,12 @@ def stage_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def rate_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rate table of every landed daily document, dated by file name."""
-    return _rate_table(spark, data_dir)
+    """The rate table of every landed daily document, dated by file name.
+
+    The documents that add no rows are counted and logged while the table is built.
+    """
+    table, _ = rates.counted_rate_table(_objects(spark, data_dir))
+    return table
 
 
 def rate_day_scan(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:

@@ -93,3 +93,9 @@ def test_mixed_bases_need_a_target(objs):
     assert got[("2023-01-02", "USD")] == (1.0, "legacy_rates")
     assert got[("2023-01-02", "SGD")][0] == pytest.approx(1 / 0.74)
     assert got[("2024-01-01", "JPY")] == (150.0, "exchange_rates")
+
+
+def test_counted_rate_table(objs):
+    table, counts = rates.counted_rate_table(objs)
+    assert counts == {"documents": 5, "documents_without_rows": 2}
+    assert table.count() == rates.rate_table(objs).count()
