@@ -200,6 +200,23 @@ def missing_rate_audit(clean: DataFrame, rates: DataFrame | RateLookup) -> DataF
     ).select("row_id", "leg", "Date", "currency", "amount")
 
 
+def unconverted_by_currency(clean: DataFrame, rates: DataFrame | RateLookup) -> DataFrame:
+    """Per leg and currency as written: non-zero legs without a positive rate.
+
+    Columns: leg, currency, n_legs, n_days, total_amount (in the leg's own
+    currency).  Tells which codes to fix or which rates to fetch first.
+    """
+    return (
+        missing_rate_audit(clean, rates)
+        .groupBy("leg", "currency")
+        .agg(
+            F.count(F.lit(1)).alias("n_legs"),
+            F.count_distinct("Date").alias("n_days"),
+            F.sum("amount").alias("total_amount"),
+        )
+    )
+
+
 def convert_with_documents(clean: DataFrame, rates: DataFrame) -> DataFrame:
     """Rows of the dates that have a document, converted into the documents' base.
 

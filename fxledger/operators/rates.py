@@ -164,6 +164,21 @@ def rate_file_audit(objects: DataFrame, folder: str = RATES_FOLDER) -> DataFrame
     )
 
 
+def rewritten_documents(objects: DataFrame, min_days: int = 7, folder: str = RATES_FOLDER) -> DataFrame:
+    """Documents last written ``min_days`` or more days after their date.
+
+    A rewrite after the daily job ran leaves that date's processed rows on the
+    old rates until the date is rerun.  Columns: path, date, modified, days_late.
+    """
+    docs = objects.where(F.col("path").startswith(folder + "/")).withColumn(
+        "date", path_date(F.col("path"), folder)
+    )
+    late = F.date_diff(F.col("modified").cast("date"), F.col("date"))
+    return docs.where(F.col("date").isNotNull() & (late >= min_days)).select(
+        "path", "date", "modified", late.alias("days_late")
+    )
+
+
 def rate_calendar_gaps(rates: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Calendar days of start..end without any rate row, with their run of missing days.
 

@@ -532,3 +532,13 @@ def rate_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each currency's rate moved between a date's first and newest revision."""
     decoded = messages.decode_messages(_messages(spark, data_dir))
     return revisions.rate_revision_drift(messages.flatten_revisions(decoded))
+
+
+def unconverted_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per leg and currency code: non-zero clean legs that cannot be converted."""
+    return convert.unconverted_by_currency(_clean(spark, data_dir), _rate_table(spark, data_dir))
+
+
+def rewritten_rate_files(spark: SparkSession, data_dir: str, min_days: int = 7) -> DataFrame:
+    """Daily rate documents rewritten a week or more after their date: rerun candidates."""
+    return rates.rewritten_documents(_objects(spark, data_dir), min_days)

@@ -372,6 +372,23 @@ LEFT JOIN legacy d ON d.date = c.Date AND d.currency = c.Deposit_currency
 WHERE c.Date IN (SELECT date FROM legacy)""",
 )
 
+UNCONVERTED_BY_CURRENCY_SQL = _sql(
+    f"{_LOOKUP},\n{LEGS}",
+    """SELECT l.leg, l.currency, COUNT(*) AS n_legs, COUNT(DISTINCT l.Date) AS n_days,
+  SUM(l.amount) AS total_amount
+FROM legs l
+WHERE l.amount <> 0 AND NOT EXISTS (
+  SELECT 1 FROM rates r WHERE r.date = l.Date AND r.currency = l.currency AND r.rate > 0)
+GROUP BY l.leg, l.currency""",
+)
+REWRITTEN_RATE_FILES_SQL = """SELECT path, date, modified, CAST(CAST(modified AS DATE) - date AS INTEGER) AS days_late
+FROM (
+  SELECT path, modified,
+    CAST(try_strptime(regexp_extract(path, '^exchange_rates/([0-9]{4}-[0-9]{2}-[0-9]{2})[.]json$', 1), '%Y-%m-%d') AS DATE) AS date
+  FROM rate_files WHERE starts_with(path, 'exchange_rates/')
+)
+WHERE date IS NOT NULL AND CAST(modified AS DATE) - date >= 7"""
+
 # --- reports --------------------------------------------------------------
 
 
@@ -517,6 +534,8 @@ BY_QUERY = {
     "rate_flatten": RATE_FLATTEN_SQL,
     "stream_rate_table": STREAM_RATE_TABLE_SQL,
     "late_rate_corrections": LATE_RATE_CORRECTIONS_SQL,
+    "unconverted_by_currency": UNCONVERTED_BY_CURRENCY_SQL,
+    "rewritten_rate_files": REWRITTEN_RATE_FILES_SQL,
     "rate_revision_drift": RATE_REVISION_DRIFT_SQL,
     "stream_vs_files_rate_diff": STREAM_VS_FILES_RATE_DIFF_SQL,
     "daily_validation": DAILY_VALIDATION_SQL,
