@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from fxledger.schema import RATE_MESSAGES_SCHEMA
 from fxledger.sources import messages
 from fxledger.streaming import rates as rate_stream
@@ -89,3 +91,26 @@ def test_published_messages_rebuild_the_rate_table(spark, scratch):
     decoded = messages.decode_messages(as_messages)
     rebuilt = [tuple(r) for r in rates.flatten_rates(decoded.selectExpr("date", "named_struct('base', base, 'rates', rates) AS doc")).collect()]
     assert not diff(rebuilt, [tuple(r) for r in table.collect()])
+
+
+def test_landing_recovers_from_a_failed_batch(spark, scratch, monkeypatch):
+    topic, landing, ckpt = f"{scratch}/topic", f"{scratch}/landing", f"{scratch}/ckpt"
+    for batch in BATCHES:
+        _deliver(spark, topic, batch)
+    real_merge = rate_stream.merge_batch
+    calls = {"n": 0}
+
+    def failing_merge(batch, root):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("made-up failure while merging a batch")
+        real_merge(batch, root)
+
+    monkeypatch.setattr(rate_stream, "merge_batch", failing_merge)
+    q = rate_stream.start_landing(rate_stream.read_message_stream(spark, topic, max_files_per_trigger=1), landing, ckpt)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    monkeypatch.setattr(rate_stream, "merge_batch", real_merge)
+    _drain(spark, topic, landing, ckpt)
+    landed = {str(r["date"]): r["seq"] for r in rate_stream.read_landing(spark, landing).collect()}
+    assert landed == {"2024-01-01": 2, "2024-01-02": 5, "2024-01-03": 8}
