@@ -15,7 +15,9 @@ from pyspark.sql import SparkSession
 
 def shared_work_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; fails when the cluster names none."""
-    folder = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that stage data need a shared folder"
