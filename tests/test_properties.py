@@ -15,7 +15,7 @@ from fxledger.sources.feed_csv import split_csv_line
 from tests.rows import objects, rate_doc
 
 DAY = dt.date(2024, 5, 1)
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 amounts = st.one_of(
     st.none(), st.just(float("nan")), st.just(0.0), st.just(-0.0),
