@@ -10,4 +10,4 @@ Everything is expressed with the DataFrame, Spark SQL and Structured Streaming
 APIs; Python only runs on executors for the caller-supplied rate fetcher.
 """
 
-__all__ = ["schema"]
+__version__ = "0.1.0"
