@@ -3,7 +3,7 @@
     spark-submit --py-files fxledger.zip fxledger/cli.py daily --tables s3://bank/raw \\
         --store s3://bank/ledger --start 2024-11-29 [--end 2024-11-30]
     ... fxledger/cli.py full-history --tables ... --store ...
-    ... fxledger/cli.py ingest-feed --tables ... --out s3://bank/feed
+    ... fxledger/cli.py ingest-feed --tables ... --out s3://bank/feed [--drop-date 2024-11-29]
     ... fxledger/cli.py query --tables ... --name top_accounts --out s3://bank/reports/top
 
 ``--tables`` names the folder holding the input tables (``bank_txns``,
@@ -17,6 +17,7 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from fxledger import queries
 from fxledger.plans import daily, feed
@@ -39,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     f = sub.add_parser("ingest-feed", help="parse, quarantine and store the raw drop files")
     f.add_argument("--tables", required=True)
     f.add_argument("--out", required=True)
+    f.add_argument("--drop-date", help="ingest only the files dropped on this date (yyyy-MM-dd)")
     q = sub.add_parser("query", help="run one named query and write its rows as Parquet")
     q.add_argument("--tables", required=True)
     q.add_argument("--name", required=True)
@@ -59,6 +61,8 @@ def run(spark: SparkSession, argv: list[str]) -> None:
             daily.run_full_history(spark, txns, objects, store)
     elif args.command == "ingest-feed":
         lines = tables.read_feed_lines(spark, f"{src}/feed_lines.parquet")
+        if args.drop_date:
+            lines = lines.where(F.col("file_name").endswith(f"txn_{args.drop_date}.csv"))
         out = args.out.rstrip("/")
         feed.ingest_feed(spark, lines, f"{out}/typed", f"{out}/quarantine")
     else:

@@ -15,3 +15,11 @@ def test_daily_and_query_commands(spark, small_dir, scratch):
     cli.run(spark, ["query", "--tables", small_dir, "--name", "top_accounts", "--out", f"{scratch}/top"])
     _, expected = duckdb_rows(small_dir, TOP_ACCOUNTS_SQL)
     assert not diff([tuple(r) for r in spark.read.parquet(f"{scratch}/top").collect()], expected)
+
+
+def test_ingest_one_drop_date(spark, small_dir, scratch):
+    from fxledger.plans import feed
+
+    cli.run(spark, ["ingest-feed", "--tables", small_dir, "--out", f"{scratch}/feed", "--drop-date", "2023-03-06"])
+    rows = feed.read_ingested(spark, f"{scratch}/feed/typed").collect()
+    assert rows and all(r["file_name"].endswith("txn_2023-03-06.csv") for r in rows)

@@ -109,3 +109,27 @@ def test_spreading_leaves_well_split_scans_alone(spark):
     assert spread_lines(narrow).rdd.getNumPartitions() == cores
     wide = spark.createDataFrame(LINES, FEED_LINES_SCHEMA).repartition(cores * 2)
     assert spread_lines(wide) is wide
+
+
+def test_ingesting_drop_dates_one_by_one(spark, scratch):
+    # Made-up drops: the 30th's file carries a late row for the 29th.
+    a = [
+        ("branch_1/txn_2024-11-29.csv", 1, H),
+        ("branch_1/txn_2024-11-29.csv", 2, "1,2024-11-29,Rent,,x,10,USD,0,,5"),
+        ("branch_1/txn_2024-11-29.csv", 3, "2,2024-11-29,Fee,,x,5,EUR,0,,5"),
+    ]
+    b = [
+        ("branch_1/txn_2024-11-30.csv", 1, H),
+        ("branch_1/txn_2024-11-30.csv", 2, "3,2024-11-29,Late,,x,7,GBP,0,,5"),
+        ("branch_1/txn_2024-11-30.csv", 3, "4,2024-11-30,Today,,x,1,USD,0,,5"),
+    ]
+    typed, quarantine = f"{scratch}/typed", f"{scratch}/quarantine"
+    for drop in (a, b, a):
+        rows = feed.ingest_feed(spark, spark.createDataFrame(drop, FEED_LINES_SCHEMA), typed, quarantine)
+    got = sorted((r["Account_ID"], str(r["Date"]), str(r["drop_date"])) for r in rows.collect())
+    assert got == [
+        (1, "2024-11-29", "2024-11-29"),
+        (2, "2024-11-29", "2024-11-29"),
+        (3, "2024-11-29", "2024-11-30"),
+        (4, "2024-11-30", "2024-11-30"),
+    ]
