@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fxledger import session
 from fxledger.operators import calendar, convert, quality, rates, reports, revisions
 from fxledger.operators.ranking import with_positions
-from fxledger.plans import daily, feed, storage
+from fxledger.plans import daily, feed, reruns, storage
 from fxledger.schema import (
     BRONZE_SCHEMA,
     DEPOSIT,
@@ -542,3 +542,10 @@ def unconverted_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 def rewritten_rate_files(spark: SparkSession, data_dir: str, min_days: int = 7) -> DataFrame:
     """Daily rate documents rewritten a week or more after their date: rerun candidates."""
     return rates.rewritten_documents(_objects(spark, data_dir), min_days)
+
+
+def rerun_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates to rerun, with the reason: late feed rows, late rate revisions, rewritten rate files."""
+    return reruns.rerun_candidates(
+        _lines(spark, data_dir), _messages(spark, data_dir), _objects(spark, data_dir)
+    )

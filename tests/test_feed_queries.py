@@ -153,3 +153,17 @@ def test_rate_message_decode(spark, odd):
         expected.append((m["seq"], m["key"], date, base, rates, m["ts"]))
     got = [tuple(r) for r in queries.rate_message_decode(spark, odd).collect()]
     assert not diff(got, expected)
+
+
+def test_rerun_candidates_collects_the_three_audits(spark, odd, lines):
+    got = {(r["date"], r["reason"]): r["n"] for r in queries.rerun_candidates(spark, odd).collect()}
+    late = defaultdict(int)
+    for r in _ingested(lines):
+        if r[4] < r[2]:
+            late[r[4]] += 1
+    expected = {(d, "late_rows"): n for d, n in late.items()}
+    for r in queries.late_rate_corrections(spark, odd).collect():
+        expected[(r["date"], "late_rate_revision")] = r["n_late"]
+    for r in queries.rewritten_rate_files(spark, odd).collect():
+        expected[(r["date"], "rewritten_rate_file")] = expected.get((r["date"], "rewritten_rate_file"), 0) + 1
+    assert got == expected
