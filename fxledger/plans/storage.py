@@ -81,6 +81,11 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
 
 
+def quote_name(name: str) -> str:
+    """A table name quoted part by part for SQL (``db.table`` -> ```db`.`table```)."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
 
@@ -100,7 +105,7 @@ def create_external_table(
     if options:
         opts = " OPTIONS (" + ", ".join(f"'{k}' '{_sql_text(v)}'" for k, v in options.items()) + ")"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING {fmt}{opts} "
+        f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({_ddl(schema)}) USING {fmt}{opts} "
         f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{_sql_text(root)}'"
     )
 
@@ -139,7 +144,7 @@ def register_partitions(
         for s in specs
     ]
     if clauses:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(clauses))
+        spark.sql(f"ALTER TABLE {quote_name(table)} ADD IF NOT EXISTS " + " ".join(clauses))
 
 
 def recover_partitions(spark: SparkSession, table: str) -> None:
@@ -150,7 +155,7 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
 def registered_partitions(spark: SparkSession, table: str) -> list[dict[str, str]]:
     """Partition values of a table (one small row per registered partition)."""
     out = []
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+    for row in spark.sql(f"SHOW PARTITIONS {quote_name(table)}").collect():
         out.append(dict(kv.split("=", 1) for kv in row[0].split("/")))
     return out
 
@@ -169,6 +174,7 @@ def clear_partitions(
     cols = ", ".join(f"`{f.name}`" for f in data_fields)
     for spec in specs:
         spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({partition_spec(spec)}) SELECT {cols} FROM {view}"
+            f"INSERT OVERWRITE TABLE {quote_name(table)} PARTITION ({partition_spec(spec)}) "
+            f"SELECT {cols} FROM {view}"
         )
     spark.catalog.dropTempView(view)
