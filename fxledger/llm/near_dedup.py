@@ -11,6 +11,9 @@ list, every class is first compared with one member only.  What that links needs
 no further comparison, so a large group of near-copies costs as many comparisons
 as it has members.  At last, the classes of a list that are still apart are
 compared in full.  Each link is confirmed on the full shingle sets.
+
+What is counted for each list is written before it is joined with the lists, so that
+the join deals out its rows by itself and can split long lists.
 """
 
 from __future__ import annotations
@@ -141,12 +144,11 @@ def _postings(classes: DataFrame, posted: int) -> DataFrame:
     shared = pairs.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
     # Pairs that no other class has are the rarest and use up places first.
     rare_first = F.array_sort(F.collect_list(F.struct("n", "coordinate", "value")))
-    coordinates = F.max("size")
     return (
         pairs.join(classes.select("class", F.size("signature").alias("size")), "class")
-        .join(shared, ["coordinate", "value"])
+        .join(shared.checkpoint(), ["coordinate", "value"])
         .groupBy("class")
-        .agg(rare_first.alias("pairs"), coordinates.alias("size"))
+        .agg(rare_first.alias("pairs"), F.max("size").alias("size"))
         .withColumn("places", F.greatest(F.lit(0), posted - F.col("size") + F.size("pairs")))
         .select("class", F.explode(F.slice("pairs", F.lit(1), F.col("places"))).alias("pair"))
         .select("pair.coordinate", "pair.value", "class")
@@ -162,7 +164,7 @@ def _with_one(postings: DataFrame, round_: int) -> DataFrame:
     )
     one = one.join(postings.select(*key, F.col("class").alias("one"), F.col("component").alias("its")), [*key, "one"])
     return (
-        postings.join(one, key)
+        postings.join(one.checkpoint(), key)
         .where("component <> its")
         .select(F.least("class", "one").alias("a"), F.greatest("class", "one").alias("b"))
     )
@@ -172,7 +174,7 @@ def _apart(postings: DataFrame) -> DataFrame:
     """The lists whose classes aren't yet all in one component."""
     key = ["coordinate", "value"]
     split = postings.groupBy(*key).agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return postings.join(split.where("low < high").select(*key), key)
+    return postings.join(split.where("low < high").select(*key).checkpoint(), key)
 
 
 def _still_apart(postings: DataFrame) -> DataFrame:
