@@ -39,7 +39,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     )
     lines = _lines(keyed)
     shared = lines.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
-    lines = lines.join(shared, "rank").checkpoint()
+    # Counted first, the join deals out its rows by itself and can split frequent lines.
+    lines = lines.join(shared.checkpoint(), "rank").checkpoint()
 
     suffixes, sorted_by = lines.select(*_DOC, "place", "rank"), 1
     while sorted_by < min_lines:
@@ -48,7 +49,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         sorted_by += step
 
     first = suffixes.groupBy("rank").agg(F.min(F.struct(*_DOC, "place")).alias("first"))
-    copies = suffixes.join(first, "rank").where(F.struct(*_DOC, "place") != F.col("first"))
+    copies = suffixes.join(first.checkpoint(), "rank").where(F.struct(*_DOC, "place") != F.col("first"))
     # A line goes if a copied run begins at it or up to min_lines - 1 lines above.
     above = Window.partitionBy(*_DOC).orderBy("place").rangeBetween(1 - min_lines, 0)
     starts = copies.select(*_DOC, "place", F.lit(True).alias("copy"))
