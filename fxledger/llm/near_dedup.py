@@ -71,7 +71,9 @@ def near_copies(
     ).checkpoint()
 
     postings = _postings(classes, posted).withColumn("component", F.col("class")).checkpoint()
+    # Only classes that share a list can be compared, so only their texts are moved again.
     texts = docs.select(F.col("doc_id").cast("long").alias("class"), F.col("text").cast("binary").alias("text"))
+    texts = texts.join(postings.select("class").distinct(), "class", "left_semi").checkpoint()
     links = None
     for round_ in range(_STAR_ROUNDS + 1):
         pairs = _with_one(postings, round_) if round_ < _STAR_ROUNDS else _still_apart(postings)
