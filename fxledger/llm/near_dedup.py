@@ -47,7 +47,7 @@ def match_threshold(coordinates: int, percent: int) -> int:
 
 
 def near_copies(
-    docs: DataFrame, percent: int = 80, shingle: int = 5, coordinates: int = 24
+    docs: DataFrame, percent: int = 80, shingle: int = 5, coordinates: int = 48
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -70,7 +70,7 @@ def near_copies(
         F.min("doc_id").alias("class"), F.first("signature").alias("signature")
     ).checkpoint()
 
-    postings = _postings(classes, posted).withColumn("component", F.col("class")).checkpoint()
+    postings = _postings(classes, coordinates, posted, percent).withColumn("component", F.col("class")).checkpoint()
     # Only classes that share a list can be compared, so only their texts are moved again.
     texts = docs.select(F.col("doc_id").cast("long").alias("class"), F.col("text").cast("binary").alias("text"))
     texts = texts.join(postings.select("class").distinct(), "class", "left_semi").checkpoint()
@@ -140,18 +140,27 @@ def _signatures(
         )
 
 
-def _postings(classes: DataFrame, posted: int) -> DataFrame:
-    """(coordinate, value, class): each class under its ``posted`` rarest pairs that others have too."""
-    pairs = classes.select("class", F.posexplode("signature").alias("coordinate", "value"))
+def _postings(
+    classes: DataFrame, coordinates: int, posted: int, percent: int
+) -> DataFrame:
+    """(coordinate, value, class): each class under its ``posted`` rarest pairs that others have too.
+
+    Similar sets have similar sizes.  So a list is divided by size, in steps of the
+    ratio that two sizes may have, and a class is posted for its own and the next step.
+    """
+    step = F.floor(F.log("n_shingles") / math.log(100 / min(percent, 99)) + 1e-9)
+    pairs = classes.select(
+        "class", "signature", F.explode(F.array(step, step + 1)).alias("step")
+    ).select("class", "step", F.posexplode("signature").alias("coordinate", "value"))
+    pairs = pairs.withColumn("value", F.xxhash64("value", "step"))
     shared = pairs.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
     # Pairs that no other class has are the rarest and use up places first.
     rare_first = F.array_sort(F.collect_list(F.struct("n", "coordinate", "value")))
     return (
-        pairs.join(classes.select("class", F.size("signature").alias("size")), "class")
-        .join(shared.checkpoint(), ["coordinate", "value"])
-        .groupBy("class")
-        .agg(rare_first.alias("pairs"), F.max("size").alias("size"))
-        .withColumn("places", F.greatest(F.lit(0), posted - F.col("size") + F.size("pairs")))
+        pairs.join(shared.checkpoint(), ["coordinate", "value"])
+        .groupBy("class", "step")
+        .agg(rare_first.alias("pairs"))
+        .withColumn("places", F.greatest(F.lit(0), posted - coordinates + F.size("pairs")))
         .select("class", F.explode(F.slice("pairs", F.lit(1), F.col("places"))).alias("pair"))
         .select("pair.coordinate", "pair.value", "class")
     )
@@ -160,10 +169,8 @@ def _postings(classes: DataFrame, posted: int) -> DataFrame:
 def _with_one(postings: DataFrame, round_: int) -> DataFrame:
     """Pairs of every class with one member of each list it is in."""
     key = ["coordinate", "value"]
-    # A different member in each list and round, so that one odd text can't spoil many.
-    one = postings.groupBy(*key).agg(
-        F.min_by("class", F.xxhash64("class", *key, F.lit(round_))).alias("one")
-    )
+    # Lists of the same classes choose the same one, and another in each round.
+    one = postings.groupBy(*key).agg(F.min_by("class", F.xxhash64("class", F.lit(round_))).alias("one"))
     one = one.join(postings.select(*key, F.col("class").alias("one"), F.col("component").alias("its")), [*key, "one"])
     return (
         postings.join(one.checkpoint(), key)
@@ -208,10 +215,12 @@ def _confirmed(
     pairs: DataFrame, classes: DataFrame, texts: DataFrame, threshold: int, percent: int, shingle: int
 ) -> DataFrame:
     """The pairs (a, b) that are as similar as asked."""
+    # Seven bits of each coordinate never hide an agreement, and are lighter to move.
+    few_bits = F.transform("signature", lambda x: x.bitwiseAND(127).cast("byte"))
     for side in ("a", "b"):
         pairs = pairs.join(
             classes.select(
-                F.col("class").alias(side), F.col("signature").alias(f"{side}_signature"), F.col("n_shingles").alias(f"{side}_size")
+                F.col("class").alias(side), few_bits.alias(f"{side}_signature"), F.col("n_shingles").alias(f"{side}_size")
             ),
             side,
         )
