@@ -3,14 +3,12 @@
 Publishing turns each valid daily document into one keyed JSON message (key =
 date), so a day's revisions stay in order on a partitioned topic.
 
-Landing consumes the topic with Structured Streaming and keeps, for every
-payload date, the whole document of the highest ``seq``.  Each micro-batch is
-merged with the rows already landed for its dates (highest seq wins), the
-merged rows are materialized in the shared checkpoint folder, and only then
-are the months holding those dates replaced.  A replayed or stale message therefore
-never replaces a newer revision, and stopping and restarting the query from
-its checkpoint gives the same final table as one uninterrupted run.  No
-watermark is used: an old date may be corrected at any time.
+Landing consumes the topic with Structured Streaming.  Each micro-batch adds its
+newest document of every payload date to the landing and never removes anything;
+readers take the document with the highest ``seq`` for each date.  So a replayed or
+stale message can't replace a newer revision, and a run that stops at any point,
+also during a write, loses nothing: the batch is written again after a restart.
+No watermark is used: an old date may be corrected at any time.
 """
 
 from __future__ import annotations
@@ -20,15 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fxledger.operators.rates import flatten_rates
-from fxledger.plans import storage
 from fxledger.schema import RATE_MESSAGES_SCHEMA
 from fxledger.functions.dates import iso_date
 from fxledger.functions.documents import rate_document
 
-# The landing holds one document per day, stored by calendar month: a batch
-# rewrites only the months it touches, and the store keeps few folders.
-LANDED_SCHEMA = "date date, seq bigint, base string, value string, month date"
-LANDED_COLUMNS = ("date", "seq", "base", "value")
+LANDED_SCHEMA = "date date, seq bigint, base string, value string"
 
 
 def publish_rate_documents(rates: DataFrame) -> DataFrame:
@@ -122,32 +116,14 @@ def decode_with_value(messages: DataFrame) -> DataFrame:
     )
 
 
-def _stored(spark: SparkSession, landing_root: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(landing_root)
-
-
 def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
     """(date, seq, base, value): the landed newest document of every date."""
-    return _stored(spark, landing_root).select(*LANDED_COLUMNS)
-
-
-def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("month", F.trunc(F.col("date"), "month"))
+    return latest_revisions(spark.read.schema(LANDED_SCHEMA).parquet(landing_root))
 
 
 def merge_batch(batch: DataFrame, landing_root: str) -> None:
-    """Merge one batch of messages into the landed newest revisions."""
-    spark = batch.sparkSession
-    newest = _with_month(latest_revisions(decode_with_value(batch)))
-    # One row per month of the batch: bounded by the days a batch covers.
-    months = [r[0] for r in newest.select("month").distinct().collect()]
-    if not months:
-        return
-    landed = _stored(spark, landing_root).where(F.col("month").isin(months))
-    merged = _with_month(
-        latest_revisions(landed.select(*LANDED_COLUMNS).unionByName(newest.select(*LANDED_COLUMNS)))
-    ).checkpoint(eager=True)
-    storage.write_partitions(merged, landing_root, ["month"])
+    """Add the newest revisions of one batch of messages to the landing."""
+    latest_revisions(decode_with_value(batch)).write.mode("append").parquet(landing_root)
 
 
 def start_landing(
@@ -159,9 +135,7 @@ def start_landing(
 ) -> StreamingQuery:
     """Start the landing query; ``available_now`` drains what has arrived and stops."""
     spark = stream.sparkSession
-    spark.createDataFrame([], LANDED_SCHEMA).write.mode("append").partitionBy("month").parquet(
-        landing_root
-    )
+    spark.createDataFrame([], LANDED_SCHEMA).write.mode("append").parquet(landing_root)
     writer = (
         stream.writeStream.foreachBatch(lambda df, _epoch: merge_batch(df, landing_root))
         .option("checkpointLocation", checkpoint_location)

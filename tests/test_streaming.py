@@ -114,3 +114,18 @@ def test_landing_recovers_from_a_failed_batch(spark, scratch, monkeypatch):
     _drain(spark, topic, landing, ckpt)
     landed = {str(r["date"]): r["seq"] for r in rate_stream.read_landing(spark, landing).collect()}
     assert landed == {"2024-01-01": 2, "2024-01-02": 5, "2024-01-03": 8}
+
+
+def test_landing_survives_a_stop_during_a_write(spark, scratch):
+    """A batch's files written without the batch being recorded are written again."""
+    topic, landing, ckpt = f"{scratch}/topic", f"{scratch}/landing", f"{scratch}/ckpt"
+    _deliver(spark, topic, BATCHES[0])
+    _drain(spark, topic, landing, ckpt)
+    before = {r["date"] for r in rate_stream.read_landing(spark, landing).collect()}
+    for batch in BATCHES[1:]:
+        _deliver(spark, topic, batch)
+        rate_stream.merge_batch(spark.createDataFrame(batch, RATE_MESSAGES_SCHEMA), landing)
+        assert before <= {r["date"] for r in rate_stream.read_landing(spark, landing).collect()}
+    _drain(spark, topic, landing, ckpt)
+    landed = {str(r["date"]): r["seq"] for r in rate_stream.read_landing(spark, landing).collect()}
+    assert landed == {"2024-01-01": 2, "2024-01-02": 5, "2024-01-03": 8}
