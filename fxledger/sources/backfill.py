@@ -5,7 +5,9 @@ are spread over a bounded number of tasks (the service's concurrency limit),
 and each task calls the caller's ``fetch(day, base) -> (status, body)``, a
 plain Python function run on executors.  A run stops at the first day whose
 answer is not 200: that day and every later day are not landed, exactly as a
-day-by-day loop would stop.
+day-by-day loop would stop.  Days are requested in ascending blocks, and none is
+begun after one with a failure; within a block, each task has consecutive days and
+stops at its own first failure.
 
 Spark may run a task again, so ``fetch`` must be safe to repeat (a read-only
 request).  The answers are landed once into a staging table and everything
@@ -32,15 +34,21 @@ LANDED_SCHEMA = "base string, body string, date date"
 def _fetch_batches(fetch: Fetch, base: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for days in batches:
-            answers = [fetch(d, base) for d in days["date"]]
+            answers = []
+            for day in days["date"]:
+                answers.append(fetch(day, base))
+                if answers[-1][0] != 200:
+                    break
             yield pd.DataFrame(
                 {
-                    "date": days["date"],
+                    "date": days["date"][: len(answers)],
                     "base": base,
                     "status": [int(a[0]) for a in answers],
                     "body": [a[1] for a in answers],
                 }
             )
+            if answers and answers[-1][0] != 200:
+                return
 
     return run
 
@@ -53,11 +61,16 @@ def fetch_days(
     fetch: Fetch,
     concurrency: int = 8,
 ) -> DataFrame:
-    """(date, base, status, body) of one request per day of start..end."""
+    """(date, base, status, body) of one request per day of start..end.
+
+    Each of ``concurrency`` tasks has consecutive days and stops at its first failure.
+    """
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))).alias("date")
     )
-    return days.repartition(concurrency).mapInPandas(_fetch_batches(fetch, base), FETCHED_SCHEMA)
+    n = (dt.date.fromisoformat(str(end)) - dt.date.fromisoformat(str(start))).days + 1
+    part = F.floor(F.date_diff("date", F.lit(str(start)).cast("date")) * concurrency / max(n, 1))
+    return days.repartitionById(concurrency, part.cast("int")).sortWithinPartitions("date").mapInPandas(_fetch_batches(fetch, base), FETCHED_SCHEMA)
 
 
 def backfill_rates(
@@ -69,21 +82,27 @@ def backfill_rates(
     landing_root: str,
     staging_root: str,
     concurrency: int = 8,
+    block_days: int = 64,
 ) -> DataFrame:
     """Fetch and land one body per day, unchanged, partitioned by date.
 
-    A refetch replaces the day's landed body.  Returns the rows landed by this
+    At most ``block_days`` days are requested at a time.  A refetch replaces the day's landed body.  Returns the rows landed by this
     run, read back: (date, base, body).
     """
-    fetch_days(spark, start, end, base, fetch, concurrency).write.mode("overwrite").parquet(
-        staging_root
-    )
-    fetched = spark.read.schema(FETCHED_SCHEMA).parquet(staging_root)
-    stop = fetched.where(F.col("status") != 200).agg(F.min("date")).first()[0]
-    last = dt.date.fromisoformat(str(end)) if stop is None else stop - dt.timedelta(days=1)
+    first, final = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
+    stop, begin = None, first
+    spark.createDataFrame([], FETCHED_SCHEMA).write.mode("overwrite").parquet(staging_root)
+    while begin <= final and stop is None:
+        until = min(begin + dt.timedelta(days=block_days - 1), final)
+        block = f"{staging_root}/block={begin.isoformat()}"
+        fetch_days(spark, begin, until, base, fetch, concurrency).write.parquet(block)
+        answers = spark.read.schema(FETCHED_SCHEMA).parquet(block)
+        stop = answers.where(F.col("status") != 200).agg(F.min("date")).first()[0]
+        begin = until + dt.timedelta(days=1)
+    fetched = spark.read.schema(FETCHED_SCHEMA).option("recursiveFileLookup", "true").parquet(staging_root)
+    last = final if stop is None else stop - dt.timedelta(days=1)
     landed = fetched.where((F.col("status") == 200) & (F.col("date") <= F.lit(last)))
     storage.write_partitions(landed.select("base", "body", "date"), landing_root, ["date"])
-    first = dt.date.fromisoformat(str(start))
     return (
         spark.read.schema(LANDED_SCHEMA)
         .parquet(landing_root)

@@ -33,6 +33,24 @@ def test_stops_at_first_failure_and_replaces(spark, scratch):
     assert spark.read.parquet(f"{scratch}/landing").count() == 3
 
 
+def test_no_request_follows_a_failed_block(spark, scratch):
+    import os
+
+    log = scratch.removeprefix("file:") + "-requests"
+    os.makedirs(log)
+
+    def counted(day, base):
+        open(f"{log}/{day}", "w").close()
+        return fake_fetch(day, base)
+
+    landed = backfill_rates(
+        spark, "2024-01-01", "2024-03-31", "USD", counted, f"{scratch}/l", f"{scratch}/f", 2, block_days=6
+    )
+    assert landed.count() == 3
+    # The first task of the block has days 1 to 3; the other one stops at day 4.
+    assert sorted(os.listdir(log)) == [f"2024-01-0{d}" for d in (1, 2, 3, 4)]
+
+
 def test_landed_bodies_feed_the_rate_table(spark, scratch):
     from fxledger.operators import rates
     from fxledger.sources.backfill import landed_rate_objects
