@@ -2,13 +2,20 @@
 
 The ingest reads every line with the fixed feed schema (no inference), writes
 malformed lines with file name, line number and reason to a quarantine, and
-writes the typed rows as Parquet partitioned by Date and then drop date.  A
-late row is kept under its own Date.  Re-ingesting a drop date's files
-replaces exactly the rows those files contributed, never duplicating them.
+writes the typed rows as Parquet partitioned by Date.  A late row is kept under
+its own Date.
+
+Ingests only ever add files to the stores.  Every ingest has an id, and a small
+table says which ingest last delivered each drop file; it is written last.  Readers
+return the rows of each file's latest ingest.  So delivering a file again replaces
+exactly that file's rows, wherever their dates moved, and an ingest that stops
+half-way changes nothing that readers see.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +23,7 @@ from pyspark.sql import types as T
 
 from fxledger.operators import quality
 from fxledger.operators.convert import checked_rates, normalize_to_base
+from fxledger.operators.joins import SizedSide
 from fxledger.operators.rates import rate_table
 from fxledger.plans import storage
 from fxledger.schema import FEED_COLUMNS, FEED_SCHEMA, LEGS, struct_of
@@ -27,6 +35,7 @@ INGESTED_COLUMNS = ("file_name", "line_no", "drop_date") + FEED_COLUMNS
 INGESTED_SCHEMA = struct_of(
     [("file_name", T.StringType()), ("line_no", T.LongType()), ("drop_date", T.DateType())]
     + [(f.name, f.dataType) for f in FEED_SCHEMA]
+    + [("ingest", T.StringType())]
 )
 QUARANTINE_SCHEMA = struct_of(
     [
@@ -35,33 +44,64 @@ QUARANTINE_SCHEMA = struct_of(
         ("line", T.StringType()),
         ("reason", T.StringType()),
         ("drop_date", T.DateType()),
+        ("ingest", T.StringType()),
     ]
 )
+DELIVERIES_SCHEMA = "file_name string, ingest string"
 
 
 def ingest_feed(
     spark: SparkSession, lines: DataFrame, typed_root: str, quarantine_root: str
 ) -> DataFrame:
-    """Parse, quarantine and store drop-file lines; returns the stored typed rows.
+    """Parse, quarantine and store whole drop files; returns all current typed rows.
 
     The parsed lines feed two sinks, so they are kept on local disk for the two
-    writes instead of being split a second time.
+    writes instead of being split a second time.  Run one ingest per store at a time.
     """
+    spark.createDataFrame([], DELIVERIES_SCHEMA).write.mode("append").parquet(_deliveries(typed_root))
+    last = _read_deliveries(spark, typed_root).agg(F.max("ingest")).first()[0]
+    # Later ingests sort after earlier ones; one that stopped never shares its id.
+    ingest = f"{int(last.split('-')[0]) + 1 if last else 1:010d}-{uuid.uuid4().hex[:12]}"
     parsed = parse_feed(lines).persist(StorageLevel.DISK_ONLY)
     try:
+        malformed = parsed.where(F.col("reason").isNotNull()).withColumn("ingest", F.lit(ingest))
         storage.write_partitions(
-            parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames()),
-            quarantine_root,
-            ["drop_date"],
+            malformed.select(*QUARANTINE_SCHEMA.fieldNames()), quarantine_root, ["drop_date"], "append"
         )
-        storage.write_partitions(well_formed_rows(parsed), typed_root, ["Date", "drop_date"])
+        typed = well_formed_rows(parsed).withColumn("ingest", F.lit(ingest))
+        storage.write_partitions(typed, typed_root, ["Date"], "append")
+        files = parsed.select("file_name", F.lit(ingest).alias("ingest")).distinct()
+        files.write.mode("append").parquet(_deliveries(typed_root))
     finally:
         parsed.unpersist()
     return read_ingested(spark, typed_root)
 
 
 def read_ingested(spark: SparkSession, typed_root: str) -> DataFrame:
-    return spark.read.schema(INGESTED_SCHEMA).parquet(typed_root).select(*INGESTED_COLUMNS)
+    """The typed rows of each drop file's latest delivery."""
+    rows = spark.read.schema(INGESTED_SCHEMA).parquet(typed_root)
+    return _current(rows, typed_root).select(*INGESTED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, typed_root: str, quarantine_root: str) -> DataFrame:
+    """The malformed lines of each drop file's latest delivery."""
+    rows = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_root)
+    return _current(rows, typed_root).drop("ingest")
+
+
+def _deliveries(typed_root: str) -> str:
+    return f"{typed_root.rstrip('/')}_deliveries"
+
+
+def _read_deliveries(spark: SparkSession, typed_root: str) -> DataFrame:
+    return spark.read.schema(DELIVERIES_SCHEMA).parquet(_deliveries(typed_root))
+
+
+def _current(rows: DataFrame, typed_root: str) -> DataFrame:
+    latest = _read_deliveries(rows.sparkSession, typed_root).groupBy("file_name").agg(
+        F.max("ingest").alias("ingest")
+    )
+    return rows.join(SizedSide.of(latest).side(), ["file_name", "ingest"])
 
 
 def feed_validation(ingested: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,9 +109,9 @@ def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.with_calendar_columns(_clean(spark, data_dir))
 
 
-def date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed value date (ISO or day first), its lag behind Date, and Date as dd.MM.yy."""
-    return calendar.date_formats(_txns(spark, data_dir))
+    return calendar.value_dates(_txns(spark, data_dir))
 
 
 def daily_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,6 +302,10 @@ def schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_csv.malformed_lines(feed_csv.parse_feed(_lines(spark, data_dir)))
 
 
+def _well_formed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_csv.well_formed_rows(feed_csv.parse_feed(_lines(spark, data_dir)))
+
+
 def _ingested(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     root = session.new_run_dir(spark, label)
     return feed.ingest_feed(spark, _lines(spark, data_dir), f"{root}/typed", f"{root}/quarantine")
@@ -313,12 +318,12 @@ def raw_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integrity rule applied to ingested drop-file rows: clean or rejected."""
-    return feed.feed_validation(_ingested(spark, data_dir, "feed_validation"))
+    return feed.feed_validation(_well_formed(spark, data_dir))
 
 
 def late_row_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction dates that received rows in later drop files and need a rerun."""
-    return feed.late_row_dates(_ingested(spark, data_dir, "late_row_dates"))
+    return feed.late_row_dates(_well_formed(spark, data_dir))
 
 
 def feed_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,6 +342,17 @@ def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- sinks and tables -----------------------------------------------------
 
 
+def _rejects(spark: SparkSession, store: daily.LedgerStore, run_date: dt.date) -> DataFrame:
+    """The date's rejected rows; a date without any has no folder of its own."""
+    folder = f"{store.rejects}/run_date={run_date.isoformat()}"
+    try:
+        return storage.read_csv(spark, folder, REJECTED_SCHEMA)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], REJECTED_SCHEMA)
+
+
 def daily_validation(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """One run date validated and written as clean and reject CSVs; the outcome per row."""
     store = _store(spark, "daily_validation")
@@ -345,9 +361,7 @@ def daily_validation(spark: SparkSession, data_dir: str, run_date: dt.date = RUN
     clean = storage.read_csv(spark, store.staging, TXN_SCHEMA).select(
         "row_id", F.lit(0).alias("flag1"), F.lit(0).alias("flag2"), F.lit("clean").alias("outcome")
     )
-    rejected = storage.read_csv(
-        spark, f"{store.rejects}/run_date={run_date.isoformat()}", REJECTED_SCHEMA
-    ).select("row_id", "flag1", "flag2", F.lit("rejected").alias("outcome"))
+    rejected = _rejects(spark, store, run_date).select("row_id", "flag1", "flag2", F.lit("rejected").alias("outcome"))
     return clean.unionByName(rejected)
 
 
@@ -356,7 +370,7 @@ def reject_sink(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE
     store = _store(spark, "reject_sink")
     flagged, _ = daily.validate_days(spark, _txns(spark, data_dir), store, run_date)
     flagged.unpersist()
-    return storage.read_csv(spark, f"{store.rejects}/run_date={run_date.isoformat()}", REJECTED_SCHEMA)
+    return _rejects(spark, store, run_date)
 
 
 def clean_staging_sink(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:

@@ -215,7 +215,7 @@ CALENDAR_COLUMNS_SQL = _sql(
     f"SELECT {TXN}, CAST(year(Date) AS INTEGER) AS Year, CAST(month(Date) AS INTEGER) AS Month, "
     "CAST(day(Date) AS INTEGER) AS Day FROM clean",
 )
-DATE_FORMATS_SQL = """WITH parsed AS (
+VALUE_DATES_SQL = """WITH parsed AS (
   SELECT row_id, Date, Value_date,
     COALESCE(
       CASE WHEN regexp_full_match(Value_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -224,7 +224,7 @@ DATE_FORMATS_SQL = """WITH parsed AS (
            THEN CAST(try_strptime(Value_date, '%d-%m-%Y') AS DATE) END) AS parsed_value_date
   FROM bank_txns
 )
-SELECT row_id, Date, Value_date, parsed_value_date AS value_date,
+SELECT row_id, Date, Value_date, parsed_value_date,
   CAST(parsed_value_date - Date AS INTEGER) AS value_lag_days,
   strftime(Date, '%d.%m.%y') AS short_date
 FROM parsed"""
@@ -507,7 +507,7 @@ BY_QUERY = {
     "rejected_rows": REJECTED_ROWS_SQL,
     "null_profile": NULL_PROFILE_SQL,
     "calendar_columns": CALENDAR_COLUMNS_SQL,
-    "date_formats": DATE_FORMATS_SQL,
+    "value_dates": VALUE_DATES_SQL,
     "daily_quality_summary": DAILY_QUALITY_SUMMARY_SQL,
     "repeated_transaction_groups": REPEATED_TRANSACTION_GROUPS_SQL,
     "stage_preview": STAGE_PREVIEW_SQL,

@@ -77,7 +77,7 @@ def test_ingest_is_idempotent(spark, scratch):
     first = [tuple(r) for r in feed.ingest_feed(spark, df, f"{scratch}/typed", f"{scratch}/quarantine").collect()]
     again = feed.ingest_feed(spark, df, f"{scratch}/typed", f"{scratch}/quarantine")
     assert not diff([tuple(r) for r in again.collect()], first)
-    quarantined = spark.read.parquet(f"{scratch}/quarantine").count()
+    quarantined = feed.read_quarantine(spark, f"{scratch}/typed", f"{scratch}/quarantine").count()
     assert quarantined == len(brute_feed.parse(LINES)[1])
     late = feed.late_row_dates(again).collect()
     assert late == [] or all(r["Date"] < r["drop_date"] for r in late)
@@ -101,16 +101,6 @@ def test_csv_files_read_like_the_line_parser(spark, scratch):
         assert not problem, problem
 
 
-def test_spreading_leaves_well_split_scans_alone(spark):
-    from fxledger.sources.feed_csv import spread_lines
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.createDataFrame(LINES, FEED_LINES_SCHEMA).coalesce(1)
-    assert spread_lines(narrow).rdd.getNumPartitions() == cores
-    wide = spark.createDataFrame(LINES, FEED_LINES_SCHEMA).repartition(cores * 2)
-    assert spread_lines(wide) is wide
-
-
 def test_ingesting_drop_dates_one_by_one(spark, scratch):
     # Made-up drops: the 30th's file carries a late row for the 29th.
     a = [
@@ -133,3 +123,38 @@ def test_ingesting_drop_dates_one_by_one(spark, scratch):
         (3, "2024-11-29", "2024-11-30"),
         (4, "2024-11-30", "2024-11-30"),
     ]
+
+
+def test_a_file_delivered_again_replaces_only_its_own_rows(spark, scratch):
+    # Made-up drops of two branches on one day; the first branch then sends a correction
+    # that moves its row to another date and mends its malformed line.
+    one, two = "branch_1/txn_2024-11-29.csv", "branch_2/txn_2024-11-29.csv"
+    both = [
+        (one, 1, H),
+        (one, 2, "1,2024-11-29,Rent,,x,10,USD,0,,5"),
+        (one, 3, "broken"),
+        (two, 1, H),
+        (two, 2, "2,2024-11-29,Fee,,x,5,EUR,0,,5"),
+    ]
+    corrected = [
+        (one, 1, H),
+        (one, 2, "1,2024-11-28,Rent,,x,10,USD,0,,5"),
+        (one, 3, "3,2024-11-29,Mended,,x,1,USD,0,,5"),
+    ]
+    typed, quarantine = f"{scratch}/typed", f"{scratch}/quarantine"
+    feed.ingest_feed(spark, spark.createDataFrame(both, FEED_LINES_SCHEMA), typed, quarantine)
+    assert feed.read_quarantine(spark, typed, quarantine).count() == 1
+    rows = feed.ingest_feed(spark, spark.createDataFrame(corrected, FEED_LINES_SCHEMA), typed, quarantine)
+    assert sorted((r["Account_ID"], str(r["Date"])) for r in rows.collect()) == [
+        (1, "2024-11-28"),
+        (2, "2024-11-29"),
+        (3, "2024-11-29"),
+    ]
+    assert feed.read_quarantine(spark, typed, quarantine).count() == 0
+
+
+def test_quoted_headers_and_one_carriage_return(spark):
+    quoted = ",".join(f'"{name}"' for name in H.split(","))
+    lines = [("b/txn_2024-11-29.csv", 1, quoted + "\r"), ("b/txn_2024-11-29.csv", 2, "1,2024-11-29,Rent,,x,10,USD,0,,5\r\r")]
+    rows = feed_csv.parse_feed(spark.createDataFrame(lines, FEED_LINES_SCHEMA)).collect()
+    assert [r["reason"] for r in sorted(rows, key=lambda r: r["line_no"])] == [None, "number"]

@@ -73,3 +73,22 @@ def test_repeated_groups_report_copies_without_removing(spark):
 def test_daily_quality_summary_adds_up(spark):
     for r in quality.daily_quality_summary(txns(spark)).collect():
         assert r["n_clean"] + r["n_withdrawal_only"] + r["n_deposit_only"] + r["n_both"] == r["n_rows"]
+
+
+def test_value_dates_can_be_written(spark, small_dir, scratch):
+    from fxledger import queries
+
+    result = queries.value_dates(spark, small_dir)
+    result.write.parquet(scratch)
+    assert spark.read.parquet(scratch).columns == result.columns
+
+
+def test_a_date_without_rejects(spark, small_dir):
+    import datetime as dt
+
+    from fxledger import queries
+
+    day = dt.date(2023, 1, 7)
+    assert queries.reject_sink(spark, small_dir, day).count() == 0
+    outcomes = {r["outcome"] for r in queries.daily_validation(spark, small_dir, day).collect()}
+    assert outcomes <= {"clean"}
