@@ -149,12 +149,16 @@ def repeated_transaction_groups(txns: DataFrame) -> DataFrame:
 
     Raw values are compared: nulls equal nulls, NaN equals NaN, text must match
     exactly.  The aggregation is partial per task, so a group of copies holding
-    a large share of the feed is pre-aggregated before the shuffle.  Nothing is
-    removed from any table.
+    a large share of the feed is pre-aggregated before the shuffle.  Details may run
+    to thousands of characters, so 128 bits of hashes stand for them there.  Nothing
+    is removed from any table.
     """
-    keys = [c for c in TXN_COLUMNS if c != "row_id"]
+    keys = [c for c in TXN_COLUMNS if c not in ("row_id", "Transaction_details")]
+    details = F.col("Transaction_details")
+    hashes = {"details_1": F.xxhash64(details), "details_2": F.xxhash64(F.lit(1), details)}
     return (
-        txns.groupBy(*keys)
+        txns.withColumns(hashes)
+        .groupBy(*keys, *hashes)
         .agg(
             F.min("row_id").alias("first_row_id"),
             F.max("row_id").alias("last_row_id"),

@@ -92,3 +92,11 @@ def test_a_date_without_rejects(spark, small_dir):
     assert queries.reject_sink(spark, small_dir, day).count() == 0
     outcomes = {r["outcome"] for r in queries.daily_validation(spark, small_dir, day).collect()}
     assert outcomes <= {"clean"}
+
+
+def test_repeated_groups_move_no_details(spark, small_dir):
+    from fxledger import queries
+
+    plan = queries.repeated_transaction_groups(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    exchange = next(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
+    assert "details_1" in exchange and "Transaction_details" not in exchange
