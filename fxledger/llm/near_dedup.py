@@ -7,10 +7,15 @@ when ``threshold - 1`` are left out.  Pairs that only common passages share are
 thereby left out first, and pairs that one document alone has post nothing.
 
 Documents with equal shingle sets are one class, judged once.  Within a posting
-list, every class is first compared with one member only.  What that links needs
-no further comparison, so a large group of near-copies costs as many comparisons
-as it has members.  At last, the classes of a list that are still apart are
-compared in full.  Each link is confirmed on the full shingle sets.
+list, every class is first compared with one member only: the most central one,
+whose signature has the most company over the corpus.  In a group of near-copies
+that is the text that the others were made from, or one close to it.  What that links
+needs no further comparison, so a large group costs as many comparisons as it has
+members.  At last, the classes of a list that are still apart are compared in full.
+That comparison is between short sketches, within the join, so that hardly any other
+than similar pairs leave it: each bit of a sketch tells whether an odd number of
+shingles falls on it, and two sets differ in at least as many shingles as their
+sketches do in bits.  Each link is confirmed on the full shingle sets.
 
 What is counted for each list is written before it is joined with the lists, so that
 the join deals out its rows by itself and can split long lists.
@@ -23,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.llm.components import components
@@ -32,6 +37,8 @@ from fxledger.llm.words import hash_words, inside, window_hashes
 
 # Chance that a pair exactly as similar as asked is missed.
 _MISS = 2e-6
+# 64-bit parts of a sketch.
+_SKETCH = 16
 # Rounds that compare with one member of each posting list before the full one.
 _STAR_ROUNDS = 2
 
@@ -62,12 +69,12 @@ def near_copies(
     posted = coordinates - threshold + 1
     signed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         lambda batches: _signatures(batches, shingle, coordinates),
-        "doc_id long, n_shingles long, set_hash long, signature array<long>",
+        "doc_id long, n_shingles long, set_hash long, signature array<long>, sketch array<long>",
     ).checkpoint()
 
     with_words = signed.where("n_shingles > 0 and doc_id is not null")
     classes = with_words.groupBy("n_shingles", "set_hash").agg(
-        F.min("doc_id").alias("class"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("class"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch")
     ).checkpoint()
 
     postings = _postings(classes, coordinates, posted, percent).withColumn("component", F.col("class")).checkpoint()
@@ -76,7 +83,10 @@ def near_copies(
     texts = texts.join(postings.select("class").distinct(), "class", "left_semi").checkpoint()
     links = None
     for round_ in range(_STAR_ROUNDS + 1):
-        pairs = _with_one(postings, round_) if round_ < _STAR_ROUNDS else _still_apart(postings)
+        if round_ < _STAR_ROUNDS:
+            pairs = _with_one(postings, round_)
+        else:
+            pairs = _still_apart(postings.join(classes.select("class", "n_shingles", "sketch"), "class"), percent)
         found = _confirmed(pairs.distinct(), classes, texts, threshold, percent, shingle).checkpoint()
         links = found if links is None else links.union(found)
         groups = components(links)
@@ -117,7 +127,7 @@ def _signatures(
     flips, factors = (random.randint(0, 2**63, (coordinates, 1)).astype(np.uint64) for _ in range(2))
     factors |= np.uint64(1)
     for batch in batches:
-        sizes, hashes, signatures = [], [], []
+        sizes, hashes, signatures, sketches = [], [], [], []
         for block in in_blocks([text or b"" for text in batch["text"].to_pylist()]):
             for found in _shingle_sets(block, shingle):
                 sizes.append(len(found))
@@ -127,23 +137,31 @@ def _signatures(
                     spread = (found[start : start + (1 << 14)] ^ flips) * factors
                     lowest = np.minimum(lowest, spread.min(axis=1))
                 signatures.append(lowest.view(np.int64))
-        flat = np.concatenate(signatures) if signatures else np.empty(0, np.int64)
-        ends = np.arange(len(signatures) + 1, dtype=np.int32) * coordinates
+                on_bit = np.bincount((found % np.uint64(64 * _SKETCH)).astype(np.int64), minlength=64 * _SKETCH)
+                sketches.append(np.packbits(on_bit % 2 == 1).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"],
                 pa.array(sizes, pa.int64()),
                 pa.array(np.array(hashes, np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                _lists(signatures, coordinates),
+                _lists(sketches, _SKETCH),
             ],
-            ["doc_id", "n_shingles", "set_hash", "signature"],
+            ["doc_id", "n_shingles", "set_hash", "signature", "sketch"],
         )
 
 
+def _lists(rows: list[np.ndarray], length: int) -> pa.ListArray:
+    flat = np.concatenate(rows) if rows else np.empty(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * length), pa.array(flat))
+
+
 def _postings(
     classes: DataFrame, coordinates: int, posted: int, percent: int
 ) -> DataFrame:
-    """(coordinate, value, class): each class under its ``posted`` rarest pairs that others have too.
+    """(coordinate, value, class, company): each class under its ``posted`` rarest pairs that others have too.
+
+    ``company`` adds up how many classes have each pair of the class.
 
     Similar sets have similar sizes.  So a list is divided by size, in steps of the
     ratio that two sizes may have, and a class is posted for its own and the next step.
@@ -161,16 +179,19 @@ def _postings(
         .groupBy("class", "step")
         .agg(rare_first.alias("pairs"))
         .withColumn("places", F.greatest(F.lit(0), posted - coordinates + F.size("pairs")))
-        .select("class", F.explode(F.slice("pairs", F.lit(1), F.col("places"))).alias("pair"))
-        .select("pair.coordinate", "pair.value", "class")
+        .withColumn("company", F.aggregate("pairs", F.lit(0).cast("long"), lambda total, pair: total + pair["n"]))
+        .select("class", "company", F.explode(F.slice("pairs", F.lit(1), F.col("places"))).alias("pair"))
+        .select("pair.coordinate", "pair.value", "class", "company")
     )
 
 
 def _with_one(postings: DataFrame, round_: int) -> DataFrame:
     """Pairs of every class with one member of each list it is in."""
     key = ["coordinate", "value"]
-    # Lists of the same classes choose the same one, and another in each round.
-    one = postings.groupBy(*key).agg(F.min_by("class", F.xxhash64("class", F.lit(round_))).alias("one"))
+    # The most central one first, then any, in case that the list holds several groups.
+    # Lists of the same classes choose the same one.
+    order = F.struct("company", "class") if round_ == 0 else F.xxhash64("class", F.lit(round_))
+    one = postings.groupBy(*key).agg(F.max_by("class", order).alias("one"))
     one = one.join(postings.select(*key, F.col("class").alias("one"), F.col("component").alias("its")), [*key, "one"])
     return (
         postings.join(one.checkpoint(), key)
@@ -186,8 +207,19 @@ def _apart(postings: DataFrame) -> DataFrame:
     return postings.join(split.where("low < high").select(*key).checkpoint(), key)
 
 
-def _still_apart(postings: DataFrame) -> DataFrame:
-    """All pairs of classes that share a list but no component.
+def _may_be_similar(a_size: str, b_size: str, a_sketch: str, b_sketch: str, percent: int) -> Column:
+    """False only for sets that are less similar than asked, by their sizes and sketches."""
+    bits = sum(
+        (F.bit_count(F.get(a_sketch, F.lit(i)).bitwiseXOR(F.get(b_sketch, F.lit(i)))) for i in range(_SKETCH)),
+        F.lit(0),
+    )
+    return (100 * F.least(a_size, b_size) >= percent * F.greatest(a_size, b_size)) & (
+        (100 + percent) * bits <= (100 - percent) * (F.col(a_size) + F.col(b_size))
+    )
+
+
+def _still_apart(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes that share a list but no component, except for those that can't be similar.
 
     One of the two is always outside the list's largest component, so only such
     classes are joined with the list.
@@ -196,11 +228,17 @@ def _still_apart(postings: DataFrame) -> DataFrame:
     sizes = postings.groupBy(*key, "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy(*key).agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     others = postings.join(largest, key).where("component <> largest").select(
-        *key, F.col("class").alias("other"), F.col("component").alias("its"), "largest"
+        *key,
+        F.col("class").alias("other"),
+        F.col("component").alias("its"),
+        "largest",
+        F.col("n_shingles").alias("other_size"),
+        F.col("sketch").alias("other_sketch"),
     )
     return (
         postings.join(others, key)
         .where("component <> its and (component = largest or class < other)")
+        .where(_may_be_similar("n_shingles", "other_size", "sketch", "other_sketch", percent))
         .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
     )
 
@@ -220,13 +258,16 @@ def _confirmed(
     for side in ("a", "b"):
         pairs = pairs.join(
             classes.select(
-                F.col("class").alias(side), few_bits.alias(f"{side}_signature"), F.col("n_shingles").alias(f"{side}_size")
+                F.col("class").alias(side),
+                few_bits.alias(f"{side}_signature"),
+                F.col("n_shingles").alias(f"{side}_size"),
+                F.col("sketch").alias(f"{side}_sketch"),
             ),
             side,
         )
     collisions = F.size(F.filter(F.zip_with("a_signature", "b_signature", lambda x, y: x == y), lambda x: x))
     pairs = (
-        pairs.where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
+        pairs.where(_may_be_similar("a_size", "b_size", "a_sketch", "b_sketch", percent))
         .where(collisions >= threshold)
         .select("a", "b")
     )
