@@ -38,7 +38,7 @@ from fxledger.llm.words import hash_words, inside, window_hashes
 # Chance that a pair exactly as similar as asked is missed.
 _MISS = 2e-6
 # 64-bit parts of a sketch.
-_SKETCH = 16
+_SKETCH = 8
 # Rounds that compare with one member of each posting list before the full one.
 _STAR_ROUNDS = 2
 
