@@ -2,13 +2,17 @@
 
     spark-submit --py-files fxledger.zip fxledger/cli.py daily --tables s3://bank/raw \\
         --store s3://bank/ledger --start 2024-11-29 [--end 2024-11-30]
-    ... fxledger/cli.py full-history --tables ... --store ...
+    ... fxledger/cli.py daily --csv s3://bank/drops/2024-11-29.csv --rates s3://bank/exchange_rates \\
+        --store s3://bank/ledger --start 2024-11-29
+    ... fxledger/cli.py full-history --tables ... --store ... [--clear-emptied]
     ... fxledger/cli.py ingest-feed --tables ... --out s3://bank/feed [--drop-date 2024-11-29]
     ... fxledger/cli.py query --tables ... --name top_accounts --out s3://bank/reports/top
 
 ``--tables`` names the folder holding the input tables (``bank_txns``,
-``feed_lines``, ``rate_files``, ``rate_messages`` as Parquet).  The session
-must name a shared ``spark.checkpoint.dir``.
+``feed_lines``, ``rate_files``, ``rate_messages`` as Parquet).  The daily job can
+start from plain files instead: ``--csv`` names transaction files with a header
+(``--indexed``: with a row index before the columns), and ``--rates`` the folder of
+``<date>.json`` documents.  The session must name a shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -21,14 +25,20 @@ from pyspark.sql import functions as F
 
 from fxledger import queries
 from fxledger.plans import daily, feed
+from fxledger.schema import RATES_FOLDER
 from fxledger.sources import tables
+from fxledger.sources.csv_files import read_transaction_csv
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="fxledger")
     sub = p.add_subparsers(dest="command", required=True)
     d = sub.add_parser("daily", help="run the daily job for one date or a range")
-    d.add_argument("--tables", required=True)
+    source = d.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables")
+    source.add_argument("--csv", help="transaction CSV files; needs --rates")
+    d.add_argument("--indexed", action="store_true", help="the CSV files start with a row index")
+    d.add_argument("--rates", help="folder of <date>.json rate documents")
     d.add_argument("--store", required=True)
     d.add_argument("--table-prefix", default="ledger")
     d.add_argument("--start", required=True)
@@ -37,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     h.add_argument("--tables", required=True)
     h.add_argument("--store", required=True)
     h.add_argument("--table-prefix", default="ledger")
+    h.add_argument("--clear-emptied", action="store_true", help="empty processed dates without clean rows")
     f = sub.add_parser("ingest-feed", help="parse, quarantine and store the raw drop files")
     f.add_argument("--tables", required=True)
     f.add_argument("--out", required=True)
@@ -49,16 +60,24 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, argv: list[str]) -> None:
-    args = _parser().parse_args(argv)
-    src = args.tables.rstrip("/")
+    parser = _parser()
+    args = parser.parse_args(argv)
+    from_files = args.command == "daily" and args.csv is not None
+    if from_files and args.rates is None:
+        parser.error("--csv needs --rates")
+    src = None if from_files else args.tables.rstrip("/")
     if args.command in ("daily", "full-history"):
         store = daily.LedgerStore(args.store.rstrip("/"), args.table_prefix)
-        txns = tables.read_transactions(spark, f"{src}/bank_txns.parquet")
-        objects = tables.read_rate_objects(spark, f"{src}/rate_files.parquet")
+        if from_files:
+            txns = read_transaction_csv(spark, args.csv, args.indexed).withColumnRenamed("source_index", "row_id")
+            objects = tables.rate_objects_from_folder(spark, args.rates.rstrip("/"), f"{RATES_FOLDER}/")
+        else:
+            txns = tables.read_transactions(spark, f"{src}/bank_txns.parquet")
+            objects = tables.read_rate_objects(spark, f"{src}/rate_files.parquet")
         if args.command == "daily":
             daily.run_daily(spark, txns, objects, store, args.start, args.end)
         else:
-            daily.run_full_history(spark, txns, objects, store)
+            daily.run_full_history(spark, txns, objects, store, args.clear_emptied)
     elif args.command == "ingest-feed":
         lines = tables.read_feed_lines(spark, f"{src}/feed_lines.parquet")
         if args.drop_date:

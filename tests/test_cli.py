@@ -1,8 +1,11 @@
 """The command-line entry point runs jobs end to end."""
 
+import os
+
 from fxledger import cli
 from fxledger.plans import daily
 from fxledger.reference_sql import DAILY_NORMALIZATION_SQL, TOP_ACCOUNTS_SQL
+from fxledger.schema import FEED_COLUMNS
 from tests.compare import diff, duckdb_rows
 
 
@@ -23,3 +26,24 @@ def test_ingest_one_drop_date(spark, small_dir, scratch):
     cli.run(spark, ["ingest-feed", "--tables", small_dir, "--out", f"{scratch}/feed", "--drop-date", "2023-03-06"])
     rows = feed.read_ingested(spark, f"{scratch}/feed/typed").collect()
     assert rows and all(r["file_name"].endswith("txn_2023-03-06.csv") for r in rows)
+
+
+def test_daily_command_from_plain_files(spark, scratch):
+    # Made-up files: one valid row of the day, one without a currency, one of another day.
+    local = scratch.removeprefix("file:")
+    os.makedirs(f"{local}/rates")
+    with open(f"{local}/rates/2024-11-29.json", "w", encoding="utf-8") as f:
+        f.write('{"base": "USD", "rates": {"USD": 1, "EUR": 0.5}}')
+    lines = ["1,2024-11-29,Rent,,x,10,EUR,0,,5", "2,2024-11-29,Fee,,x,5,,0,,5", "3,2024-11-28,Old,,x,5,EUR,0,,5"]
+    for name, first, flags in (("plain", "", []), ("indexed", ",", ["--indexed"])):
+        with open(f"{local}/{name}.csv", "w", encoding="utf-8") as f:
+            f.write(first + ",".join(FEED_COLUMNS) + "\n")
+            f.writelines(f"{i if first else ''}{first}{line}\n" for i, line in enumerate(lines))
+        store = daily.LedgerStore(f"{scratch}/{name}_store", f"cli_{name}")
+        cli.run(
+            spark,
+            ["daily", "--csv", f"{scratch}/{name}.csv", "--rates", f"{scratch}/rates", "--store", store.root]
+            + ["--table-prefix", store.table_prefix, "--start", "2024-11-29", *flags],
+        )
+        (row,) = daily.read_processed(spark, store).collect()
+        assert (row.row_id, row.Account_ID, row.normalized_withdrawal) == (0 if first else None, 1, 20.0)

@@ -158,3 +158,17 @@ def test_quoted_headers_and_one_carriage_return(spark):
     lines = [("b/txn_2024-11-29.csv", 1, quoted + "\r"), ("b/txn_2024-11-29.csv", 2, "1,2024-11-29,Rent,,x,10,USD,0,,5\r\r")]
     rows = feed_csv.parse_feed(spark.createDataFrame(lines, FEED_LINES_SCHEMA)).collect()
     assert [r["reason"] for r in sorted(rows, key=lambda r: r["line_no"])] == [None, "number"]
+
+
+def test_csv_files_with_swapped_columns_are_refused(spark, scratch):
+    from fxledger.sources.csv_files import read_transaction_csv
+
+    names = H.split(",")
+    names[5], names[7] = names[7], names[5]
+    for name, first, cell in (("plain", "", ""), ("indexed", ",", "0,")):
+        folder = f"{scratch.removeprefix('file:')}/{name}"
+        os.makedirs(folder)
+        with open(f"{folder}/drop.csv", "w", encoding="utf-8") as f:
+            f.write(f"{first}{','.join(names)}\n{cell}1,2024-11-29,Rent,,x,7,USD,0,,5\n")
+        with pytest.raises(Exception, match="CSV header does not conform"):
+            read_transaction_csv(spark, f"{scratch}/{name}", indexed=name == "indexed").collect()
