@@ -450,6 +450,8 @@ def incremental_partition_load(
         store.history,
         ("Year", "Month", "Day"),
     )
+    daily.ensure_tables(spark, store)
+    storage.recover_partitions(spark, store.history_table)
     return daily.load_history(spark, store, run_date, run_date)
 
 
