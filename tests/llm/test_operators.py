@@ -87,6 +87,17 @@ def test_repeated_lines(spark, min_lines):
     assert {r.doc_id: (r.text, r.removed_lines) for r in result.collect()} == expected
 
 
+def test_long_passages_between_other_lines(spark):
+    long = " ".join(f"word{i}" for i in range(60))
+    half, rest = long[: long.index(" word30")], long[long.index("word30") :]
+    texts = [f"a\n{long}\nb", f"c\n{long}\nd", long, f"e\n{half}\n\n{rest}\nf", f"a\n{half}\n{rest}\nc", f"g\n{half}\nb"]
+    docs = frame(spark, texts)
+    left = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert left == {**dict(enumerate(texts)), 1: "c\nd", 2: "", 4: "a\nc"}
+    # Two lines are a run by their words also where four lines are asked for.
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs, min_lines=4).collect()} == left
+
+
 def test_near_copies(spark):
     draw = random.Random(5)
     texts = ["", None, "One two", "one  TWO", "one two three"]
