@@ -19,32 +19,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.llm.words import WORD_PATTERN
+from fxledger.operators.joins import SizedSide
+from fxledger.operators.ranking import with_positions
 
 # Documents that one task settles in one go, and open ones that meet in the next level.
 _BLOCK = 4096
-# Sources beyond this are refused, since their totals are compared in one place.
-MAX_SOURCES = 1_000_000
 
 
-def targets(sizes: dict, weights: tuple[int, ...], percent: int, most_copies: int) -> dict:
-    """Words that each source should give.
+def targets(sources: DataFrame, weights: tuple[int, ...], percent: int, most_copies: int) -> DataFrame:
+    """``sources`` with ``target``, the words that each should give.
 
-    ``sizes`` maps sources to words.  Sources in the order of their names, the null
-    one last, have ``weights`` in turn, and share ``percent`` % of all words by
-    them.  No target exceeds ``most_copies`` times its source; what is over goes to the
-    others by weight.
+    ``size`` has the words of each ``source``.  Sources in the order of their names,
+    the null one last, have ``weights`` in turn, and share ``percent`` % of all words
+    by them.  No target exceeds ``most_copies`` times its source; what is over goes to
+    the others by weight.
     """
-    names = sorted(sizes, key=lambda name: (name is None, name or ""))
-    weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
-    left, result = sum(sizes.values()) * percent / 100, {}
-    # Sources that reach their limit first come first.
-    order = sorted(names, key=lambda name: most_copies * sizes[name] / weight[name])
-    rest = sum(weight.values())
-    for name in order:
-        result[name] = float(min(most_copies * sizes[name], left * weight[name] / rest))
-        left -= result[name]
-        rest -= weight[name]
-    return result
+    turn = F.pmod(F.col("position") - 1, F.lit(len(weights))).cast("int")
+    weighted = with_positions(sources, [F.col("source").asc_nulls_last()]).select(
+        *sources.columns,
+        F.get(F.array(*map(F.lit, weights)), turn).alias("weight"),
+        (F.col("size") * most_copies).alias("most"),
+    ).checkpoint()
+    # Words for each unit of weight.  Each round shares out what full sources leave.
+    level = 0.0
+    while True:
+        full = F.col("most") <= F.col("weight") * level
+        sums = weighted.agg(
+            F.sum("size").alias("words"),
+            F.coalesce(F.sum(F.when(full, F.col("most"))), F.lit(0)).alias("given"),
+            F.sum(F.when(~full, F.col("weight"))).alias("weight"),
+        ).first()
+        if not sums.weight:
+            break
+        raised = (sums.words * percent / 100 - sums.given) / sums.weight
+        if raised <= level:
+            break
+        level = raised
+    target = F.least(F.col("most").cast("double"), F.col("weight") * level)
+    return weighted.select(*sources.columns, target.alias("target"))
 
 
 def mix(
@@ -67,18 +79,16 @@ def mix(
         F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
     ).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-    sources = totals.limit(MAX_SOURCES + 1).collect()
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them first")
-    wanted = targets({row.source: row["size"] for row in sources}, weights, percent, most_copies)
-    plan = docs.sparkSession.createDataFrame(
-        [
-            (row.source, row["size"], wanted[row.source], -(-row.n // _BLOCK), wanted[row.source] / max(1, row["size"]))
-            for row in sources
-        ],
-        "its_source string, source_size long, target double, blocks long, share double",
+    plan = SizedSide.of(
+        targets(totals, weights, percent, most_copies).select(
+            F.col("source").alias("its_source"),
+            F.col("size").alias("source_size"),
+            "target",
+            F.ceil(F.col("n") / _BLOCK).alias("blocks"),
+            (F.col("target") / F.greatest("size", F.lit(1))).alias("share"),
+        )
     )
-    rows = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("its_source"))).select(
+    rows = sized.join(plan.side(), F.col("source").eqNullSafe(F.col("its_source"))).select(
         "doc_id",
         "source",
         "size",
@@ -88,7 +98,7 @@ def mix(
         (F.col("share") - F.floor("share")).alias("p"),
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), "blocks").alias("block"),
     )
-    blocks = max((-(-row.n // _BLOCK) for row in sources), default=1)
+    blocks = plan.df.agg(F.max("blocks")).first()[0] or 1
     settled, level = None, 0
     while True:
         last = blocks == 1

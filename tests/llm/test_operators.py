@@ -176,8 +176,18 @@ def test_text_probability(spark):
         assert rows[i].score < 0
 
 
-def test_targets_are_shared_by_weight():
-    assert targets({"a": 10, "b": 100, None: 50, "c": 20}, (5, 2, 1), 150, 2) == {"a": 20, None: 100, "c": 40, "b": 110}
+def test_targets_are_shared_by_weight(spark):
+    sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 50), ("c", 20)], "source string, size long")
+    found = {r.source: r.target for r in targets(sizes, (5, 2, 1), 150, 2).collect()}
+    assert found == {"a": 20, None: 100, "c": 40, "b": 110}
+
+
+def test_targets_of_a_million_sources(spark):
+    sizes = spark.range(1_000_001).selectExpr("concat('host', id) AS source", "id % 100 AS size")
+    found = targets(sizes, (5, 2, 1), 150, 2)
+    row = found.selectExpr("count(*) AS n", "sum(size) AS words", "sum(target) AS target", "max(target - 2 * size) AS over").first()
+    assert row.n == 1_000_001 and row.over <= 0
+    assert row.target == pytest.approx(1.5 * row.words)
 
 
 def test_mix_meets_targets(spark):
