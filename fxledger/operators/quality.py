@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.functions.missing import is_missing_text, null_if_missing
+from fxledger.operators.joins import SizedSide
 from fxledger.schema import (
     AMOUNT_COLUMNS,
     CURRENCY_COLUMNS,
@@ -150,15 +151,23 @@ def repeated_transaction_groups(txns: DataFrame) -> DataFrame:
     Raw values are compared: nulls equal nulls, NaN equals NaN, text must match
     exactly.  The aggregation is partial per task, so a group of copies holding
     a large share of the feed is pre-aggregated before the shuffle.  Details may run
-    to thousands of characters, so 128 bits of hashes stand for them there.  Nothing
-    is removed from any table.
+    to thousands of characters, so hashes stand for them there.  Rows whose hashes
+    repeat are then compared by their text too, and where different texts have equal
+    hashes, the text itself tells the groups apart.  Nothing is removed from any table.
     """
     keys = [c for c in TXN_COLUMNS if c not in ("row_id", "Transaction_details")]
     details = F.col("Transaction_details")
-    hashes = {"details_1": F.xxhash64(details), "details_2": F.xxhash64(F.lit(1), details)}
+    hashes = _text_hashes(details)
+    rows = txns.withColumns(hashes).withColumn("row_hash", F.xxhash64(*keys, *hashes))
+    repeated = rows.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("row_hash")
+    rows = rows.join(SizedSide.of(repeated).side(), "row_hash", "left_semi")
+    # In a struct, a null text differs from others.
+    differ = F.min(F.struct(details)) != F.max(F.struct(details))
+    clashes = rows.groupBy(*hashes).agg(differ.alias("clash")).where("clash")
     return (
-        txns.withColumns(hashes)
-        .groupBy(*keys, *hashes)
+        rows.join(SizedSide.of(clashes).side(), list(hashes), "left")
+        .withColumn("clashing_text", F.when(F.col("clash"), details))
+        .groupBy(*keys, *hashes, "clashing_text")
         .agg(
             F.min("row_id").alias("first_row_id"),
             F.max("row_id").alias("last_row_id"),
@@ -167,3 +176,7 @@ def repeated_transaction_groups(txns: DataFrame) -> DataFrame:
         .where(F.col("n_rows") >= 2)
         .select("first_row_id", "last_row_id", "n_rows", "Account_ID", "Date")
     )
+
+
+def _text_hashes(text: Column) -> dict[str, Column]:
+    return {"details_1": F.xxhash64(text), "details_2": F.xxhash64(F.lit(1), text)}

@@ -100,3 +100,12 @@ def test_repeated_groups_move_no_details(spark, small_dir):
     plan = queries.repeated_transaction_groups(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     exchange = next(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)
     assert "details_1" in exchange and "Transaction_details" not in exchange
+
+
+def test_repeated_groups_tell_texts_of_equal_hash_apart(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_text_hashes", lambda text: {"details_1": F.lit(1), "details_2": F.lit(2)})
+    one = txns(spark).where("row_id = 1").drop("row_id", "Transaction_details")
+    texts = ["x", "y", None, "x", "z", None, "x"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "row_id long, Transaction_details string")
+    groups = quality.repeated_transaction_groups(one.crossJoin(rows)).collect()
+    assert {(r["first_row_id"], r["last_row_id"], r["n_rows"]) for r in groups} == {(0, 6, 3), (2, 5, 2)}
