@@ -1,7 +1,7 @@
 """The corpus jobs over the tables of a data folder, with production settings.
 
 Each function takes a session and the folder that holds ``documents``, ``labels``,
-``benchmark`` and ``pages`` as Parquet, and covers the whole table.
+``benchmark``, ``pages`` and ``embeddings`` as Parquet, and covers the whole table.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from fxledger.llm.near_dedup import near_copies
 from fxledger.llm.quality_classifier import learn_quality, score_quality
 from fxledger.llm.substring_dedup import remove_repeated_runs
 from fxledger.llm.url_filter import HostRule, judge_urls
+from fxledger.llm.vector_dedup import near_vectors
 
 # Labelled rows that a classifier or a rule list learns from, at most.
 MAX_TRAINING_ROWS = 20_000
@@ -117,3 +118,8 @@ def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_held_out(_table(spark, data_dir, "documents"), held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def near_equal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with one label and a cosine of at least 0.98."""
+    return near_vectors(_table(spark, data_dir, "embeddings"), min_cosine=0.98)
