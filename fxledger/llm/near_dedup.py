@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -81,19 +82,19 @@ def near_copies(
     # Only classes that share a list can be compared, so only their texts are moved again.
     texts = docs.select(F.col("doc_id").cast("long").alias("class"), F.col("text").cast("binary").alias("text"))
     texts = texts.join(postings.select("class").distinct(), "class", "left_semi").checkpoint()
-    links = None
+    links = []
     for round_ in range(_STAR_ROUNDS + 1):
         if round_ < _STAR_ROUNDS:
             pairs = _with_one(postings, round_)
         else:
             pairs = _still_apart(postings.join(classes.select("class", "n_shingles", "sketch"), "class"), percent)
         found = _confirmed(pairs.distinct(), classes, texts, threshold, percent, shingle).checkpoint()
-        links = found if links is None else links.union(found)
-        groups = components(links)
+        links.append(found)
         if round_ < _STAR_ROUNDS:
-            postings = _apart(_labelled(postings.drop("component"), groups)).checkpoint()
+            postings = _apart(_joined(postings, found)).checkpoint()
             if postings.isEmpty():
                 break
+    groups = components(reduce(DataFrame.union, links))
     members = with_words.join(
         _labelled(classes, groups).select("n_shingles", "set_hash", "component"),
         ["n_shingles", "set_hash"],
@@ -196,10 +197,23 @@ def _with_one(postings: DataFrame, round_: int) -> DataFrame:
     return (
         postings.join(one.checkpoint(), key)
         .where("component <> its")
-        .select(F.least("class", "one").alias("a"), F.greatest("class", "one").alias("b"))
+        .select(F.col("class").alias("a"), F.col("one").alias("b"))
     )
 
 
+def _joined(postings: DataFrame, links: DataFrame) -> DataFrame:
+    """Let each class (a) of the links take over the component of a class (b) that it is linked with.
+
+    Equal components are thereby surely connected; different ones may be, too, which costs
+    comparisons but no links.
+    """
+    its = postings.select(F.col("class").alias("b"), F.col("component").alias("its")).distinct()
+    taken = links.join(its, "b").groupBy(F.col("a").alias("class")).agg(F.min("its").alias("taken"))
+    return postings.join(taken.checkpoint(), "class", "left").withColumn(
+        "component", F.coalesce("taken", "component")
+    ).drop("taken")
+
+
 def _apart(postings: DataFrame) -> DataFrame:
     """The lists whose classes aren't yet all in one component."""
     key = ["coordinate", "value"]
