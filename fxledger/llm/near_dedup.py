@@ -82,19 +82,18 @@ def near_copies(
     # Only classes that share a list can be compared, so only their texts are moved again.
     texts = docs.select(F.col("doc_id").cast("long").alias("class"), F.col("text").cast("binary").alias("text"))
     texts = texts.join(postings.select("class").distinct(), "class", "left_semi").checkpoint()
-    links = []
-    for round_ in range(_STAR_ROUNDS + 1):
-        if round_ < _STAR_ROUNDS:
-            pairs = _with_one(postings, round_)
-        else:
-            pairs = _still_apart(postings.join(classes.select("class", "n_shingles", "sketch"), "class"), percent)
-        found = _confirmed(pairs.distinct(), classes, texts, threshold, percent, shingle).checkpoint()
-        links.append(found)
-        if round_ < _STAR_ROUNDS:
-            postings = _apart(_joined(postings, found)).checkpoint()
-            if postings.isEmpty():
-                break
+    apart, links = postings, []
+    for round_ in range(_STAR_ROUNDS):
+        pairs = _with_one(apart, round_).distinct()
+        links.append(_confirmed(pairs, classes, texts, threshold, percent, shingle).checkpoint())
+        apart = _apart(_joined(apart, links[-1])).checkpoint()
     groups = components(reduce(DataFrame.union, links))
+    apart = _apart(_labelled(apart.drop("component"), groups)).checkpoint()
+    if not apart.isEmpty():
+        pairs = _still_apart(apart.join(classes.select("class", "n_shingles", "sketch"), "class"), percent).distinct()
+        more = _confirmed(pairs, classes, texts, threshold, percent, shingle).checkpoint()
+        if not more.isEmpty():
+            groups = components(reduce(DataFrame.union, [*links, more]))
     members = with_words.join(
         _labelled(classes, groups).select("n_shingles", "set_hash", "component"),
         ["n_shingles", "set_hash"],
@@ -160,9 +159,10 @@ def _lists(rows: list[np.ndarray], length: int) -> pa.ListArray:
 def _postings(
     classes: DataFrame, coordinates: int, posted: int, percent: int
 ) -> DataFrame:
-    """(coordinate, value, class, company): each class under its ``posted`` rarest pairs that others have too.
+    """(value, class, company): each class under its ``posted`` rarest pairs that others have too.
 
-    ``company`` adds up how many classes have each pair of the class.
+    ``value`` is a hash of the coordinate and its value.  ``company`` adds up how many
+    classes have each pair of the class.
 
     Similar sets have similar sizes.  So a list is divided by size, in steps of the
     ratio that two sizes may have, and a class is posted for its own and the next step.
@@ -171,24 +171,24 @@ def _postings(
     pairs = classes.select(
         "class", "signature", F.explode(F.array(step, step + 1)).alias("step")
     ).select("class", "step", F.posexplode("signature").alias("coordinate", "value"))
-    pairs = pairs.withColumn("value", F.xxhash64("value", "step"))
-    shared = pairs.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
+    pairs = pairs.select("class", "step", F.xxhash64("coordinate", "value", "step").alias("value"))
+    shared = pairs.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     # Pairs that no other class has are the rarest and use up places first.
-    rare_first = F.array_sort(F.collect_list(F.struct("n", "coordinate", "value")))
+    rare_first = F.array_sort(F.collect_list(F.struct("n", "value")))
     return (
-        pairs.join(shared.checkpoint(), ["coordinate", "value"])
+        pairs.join(shared.checkpoint(), ["value"])
         .groupBy("class", "step")
         .agg(rare_first.alias("pairs"))
         .withColumn("places", F.greatest(F.lit(0), posted - coordinates + F.size("pairs")))
         .withColumn("company", F.aggregate("pairs", F.lit(0).cast("long"), lambda total, pair: total + pair["n"]))
         .select("class", "company", F.explode(F.slice("pairs", F.lit(1), F.col("places"))).alias("pair"))
-        .select("pair.coordinate", "pair.value", "class", "company")
+        .select("pair.value", "class", "company")
     )
 
 
 def _with_one(postings: DataFrame, round_: int) -> DataFrame:
     """Pairs of every class with one member of each list it is in."""
-    key = ["coordinate", "value"]
+    key = ["value"]
     # The most central one first, then any, in case that the list holds several groups.
     # Lists of the same classes choose the same one.
     order = F.struct("company", "class") if round_ == 0 else F.xxhash64("class", F.lit(round_))
@@ -216,7 +216,7 @@ def _joined(postings: DataFrame, links: DataFrame) -> DataFrame:
 
 def _apart(postings: DataFrame) -> DataFrame:
     """The lists whose classes aren't yet all in one component."""
-    key = ["coordinate", "value"]
+    key = ["value"]
     split = postings.groupBy(*key).agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return postings.join(split.where("low < high").select(*key).checkpoint(), key)
 
@@ -238,7 +238,7 @@ def _still_apart(postings: DataFrame, percent: int) -> DataFrame:
     One of the two is always outside the list's largest component, so only such
     classes are joined with the list.
     """
-    key = ["coordinate", "value"]
+    key = ["value"]
     sizes = postings.groupBy(*key, "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy(*key).agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     others = postings.join(largest, key).where("component <> largest").select(
