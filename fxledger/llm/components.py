@@ -6,6 +6,10 @@ number of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +17,53 @@ from pyspark.sql import functions as F
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); component is its smallest node.
 
-    Alternates two steps until nothing changes: every node links its larger
-    neighbours, then its smaller ones, to the smallest node it knows.  What is left
-    are stars around the smallest node of each component.
+    Every task first replaces its own links by stars around the smallest node of each group.
+    Then two steps alternate until only stars are left in all: every node links its larger
+    neighbours, then its smaller ones, to the smallest node it knows.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links = links.where("a > b").distinct().checkpoint()
-    before = None
-    while True:
+    links = links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b")
+    # Few tasks with many links each join more of them; there still is work for every core.
+    links = links.coalesce(2 * links.sparkSession.sparkContext.defaultParallelism)
+    links = links.mapInArrow(_stars, "a long, b long").checkpoint()
+    while not _are_stars(links):
         both = links.union(links.select("b", "a"))
         links = _to_smallest(both, "a", "b").where("a > b").distinct()
         links = _to_smallest(links, "a", "b").where("a > b").distinct().checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()
-        if now == before:
-            break
-        before = now
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).distinct().union(roots)
+
+
+def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` places, the smallest that the links between ``a`` and ``b`` lead to."""
+    root = np.arange(n)
+    while True:
+        smaller = root.copy()
+        np.minimum.at(smaller, a, root[b])
+        np.minimum.at(smaller, b, root[a])
+        # What a root has learned holds for all that point to it.
+        np.minimum.at(smaller, root, smaller)
+        smaller = smaller[smaller]
+        if (smaller == root).all():
+            return root
+        root = smaller
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+    if ends:
+        nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+        a, b = places.reshape(-1, 2).T
+        root = smallest_linked(a, b, len(nodes))
+        others = root != np.arange(len(nodes))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[others]), pa.array(nodes[root[others]])], ["a", "b"])
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one link to a smaller one, or only links to larger ones."""
+    ends = [F.struct(F.col(c).alias("node"), F.lit(down).alias("down")) for c, down in (("a", 1), ("b", 0))]
+    ends = links.distinct().select(F.explode(F.array(*ends)).alias("end")).select("end.*")
+    per_node = ends.groupBy("node").agg(F.sum("down").alias("down"), F.min("down").alias("least"))
+    return per_node.where("down > 1 or (down = 1 and least = 0)").isEmpty()
 
 
 def _to_smallest(links: DataFrame, node: str, neighbour: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxledger.llm import vector_graph
-from fxledger.llm.components import components
+from fxledger.llm.components import components, smallest_linked
 from fxledger.operators.joins import SizedSide
 
 log = logging.getLogger(__name__)
@@ -254,14 +254,7 @@ def _searched(
         own &= ~((earlier[a, place] >= 0)[:, None] & (earlier[a, place][:, None] == earlier[b])).any(axis=1)
     a, b = a[own], b[own]
     n_links = np.bincount(a, weights=table["copies"].to_numpy()[b], minlength=len(ids)).astype(np.int64)
-    root = np.arange(len(ids))
-    while True:
-        smaller = root.copy()
-        np.minimum.at(smaller, a, root[b])
-        smaller = smaller[smaller]
-        if (smaller == root).all():
-            break
-        root = smaller
+    root = smallest_linked(a, b, len(ids))
     some = n_links > 0
     return pa.table({"class": ids[some], "n_links": n_links[some], "root": ids[root[some]]})
 
