@@ -10,9 +10,9 @@
 
 ``--tables`` names the folder holding the input tables (``bank_txns``,
 ``feed_lines``, ``rate_files``, ``rate_messages`` as Parquet).  The daily job can
-start from plain files instead: ``--csv`` names transaction files with a header
-(``--indexed``: with a row index before the columns), and ``--rates`` the folder of
-``<date>.json`` documents.  The session must name a shared ``spark.checkpoint.dir``.
+start from plain files instead: ``--csv`` names a folder of drop files, or one file, and
+``--rates`` the folder of ``<date>.json`` documents.  Lines that don't fit are set aside in
+the store's ``quarantine``.  The session must name a shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -25,9 +25,7 @@ from pyspark.sql import functions as F
 
 from fxledger import queries
 from fxledger.plans import daily, feed
-from fxledger.schema import RATES_FOLDER
 from fxledger.sources import tables
-from fxledger.sources.csv_files import read_transaction_csv
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -37,11 +35,10 @@ def _parser() -> argparse.ArgumentParser:
     source = d.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables")
     source.add_argument("--csv", help="transaction CSV files; needs --rates")
-    d.add_argument("--indexed", action="store_true", help="the CSV files start with a row index")
     d.add_argument("--rates", help="folder of <date>.json rate documents")
     d.add_argument("--store", required=True)
     d.add_argument("--table-prefix", default="ledger")
-    d.add_argument("--start", required=True)
+    d.add_argument("--start", help="date to run; with --csv, the latest drop date by default")
     d.add_argument("--end")
     h = sub.add_parser("full-history", help="convert all dates and replace their partitions")
     h.add_argument("--tables", required=True)
@@ -65,15 +62,16 @@ def run(spark: SparkSession, argv: list[str]) -> None:
     from_files = args.command == "daily" and args.csv is not None
     if from_files and args.rates is None:
         parser.error("--csv needs --rates")
+    if args.command == "daily" and not from_files and args.start is None:
+        parser.error("--tables needs --start")
     src = None if from_files else args.tables.rstrip("/")
-    if args.command in ("daily", "full-history"):
+    if from_files:
+        store = daily.LedgerStore(args.store.rstrip("/"), args.table_prefix, daily.FILE_ROW)
+        daily.run_daily_from_files(spark, args.csv, args.rates, store, args.start, args.end)
+    elif args.command in ("daily", "full-history"):
         store = daily.LedgerStore(args.store.rstrip("/"), args.table_prefix)
-        if from_files:
-            txns = read_transaction_csv(spark, args.csv, args.indexed).withColumnRenamed("source_index", "row_id")
-            objects = tables.rate_objects_from_folder(spark, args.rates.rstrip("/"), f"{RATES_FOLDER}/")
-        else:
-            txns = tables.read_transactions(spark, f"{src}/bank_txns.parquet")
-            objects = tables.read_rate_objects(spark, f"{src}/rate_files.parquet")
+        txns = tables.read_transactions(spark, f"{src}/bank_txns.parquet")
+        objects = tables.read_rate_objects(spark, f"{src}/rate_files.parquet")
         if args.command == "daily":
             daily.run_daily(spark, txns, objects, store, args.start, args.end)
         else:

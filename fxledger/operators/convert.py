@@ -137,22 +137,7 @@ def convert_to_target(
     missing or zero.  Legs not in ``legs_to_convert`` get a null converted
     amount and cost no lookup, for reports that use one leg only.
     """
-    lookup = _as_lookup(rates)
-    out = clean
-    for leg in legs_to_convert:
-        out = attach_rate(out, lookup, leg)
-    out = out.join(lookup.for_currency(target, "_target_rate"), on="Date", how="left")
-    t = F.col("_target_rate")
-
-    def to_target(leg: Leg) -> Column:
-        amt, ccy, r = F.col(leg.amount), F.col(leg.currency), F.col(leg.rate)
-        usable = r.isNotNull() & (r != 0) & t.isNotNull() & (t != 0)
-        return (
-            F.when(amt == 0, F.lit(0.0))
-            .when(ccy == F.lit(target), amt)
-            .when(usable, amt / r * t)
-        )
-
+    out = with_target_amounts(clean, rates, target, legs_to_convert)
     return out.select(
         "row_id",
         "Account_ID",
@@ -162,15 +147,63 @@ def convert_to_target(
         "Deposit_amt",
         "Deposit_currency",
         F.lit(target).alias("target_currency"),
-        *[
-            (to_target(leg) if leg in legs_to_convert else F.lit(None).cast("double")).alias(
-                leg.normalized
-            )
-            for leg in LEGS
-        ],
+        *[leg.normalized for leg in LEGS],
     )
 
 
+def with_target_amounts(
+    clean: DataFrame, rates: DataFrame | RateLookup, target: str, legs_to_convert: tuple[Leg, ...] = LEGS
+) -> DataFrame:
+    """Add both legs' amounts in ``target``, by the rule of :func:`convert_to_target`."""
+    lookup = _as_lookup(rates)
+    out = clean
+    for leg in legs_to_convert:
+        out = attach_rate(out, lookup, leg)
+    out = out.join(lookup.for_currency(target, "_target_rate"), on="Date", how="left")
+    amounts = {
+        leg.normalized: in_target(leg, target, F.col(leg.rate), F.col("_target_rate"))
+        if leg in legs_to_convert
+        else F.lit(None).cast("double")
+        for leg in LEGS
+    }
+    return out.withColumns(amounts).select(*clean.columns, *amounts)
+
+
+def in_target(leg: Leg, target: str, rate: Column, target_rate: Column) -> Column:
+    """A leg's amount in ``target``, from the rates of its own currency and of the target."""
+    amount = F.col(leg.amount)
+    usable = rate.isNotNull() & (rate != 0) & target_rate.isNotNull() & (target_rate != 0)
+    return (
+        F.when(amount == 0, F.lit(0.0))
+        .when(F.col(leg.currency) == F.lit(target), amount)
+        .when(usable, amount / rate * target_rate)
+    )
+
+
+def convert_as_known(clean: DataFrame, versions: DataFrame, known_at: str, target: str = "SGD") -> DataFrame:
+    """Both legs in ``target`` at the rates that were the newest known at each row's time ``known_at``.
+
+    ``versions`` has one row for each date, currency and time span (date, currency, valid_from,
+    valid_to, rate).  A date and currency has a version for each of its few revisions, so the
+    lookup joins on both and compares the spans within.  A null time finds no rate.
+    """
+    sized = SizedSide.of(versions.select("date", "currency", "valid_from", "valid_to", "rate"))
+    out = clean
+
+    def attach(out: DataFrame, currency: Column, name: str) -> DataFrame:
+        v = sized.side(sized.df.toDF("_date", "_currency", "_from", "_to", name))
+        at = F.col(known_at)
+        in_effect = (F.col("_from") <= at) & (F.col("_to").isNull() | (F.col("_to") > at))
+        same = (F.col("_date") == F.col("Date")) & (F.col("_currency") == currency)
+        return out.join(v, same & in_effect, "left").drop("_date", "_currency", "_from", "_to")
+
+    for leg in LEGS:
+        out = attach(out, F.col(leg.currency), leg.rate)
+    out = attach(out, F.lit(target), "_target_rate")
+    amounts = {leg.normalized: in_target(leg, target, F.col(leg.rate), F.col("_target_rate")) for leg in LEGS}
+    return out.withColumns(amounts).select(*clean.columns, *amounts)
+
+
 def legs(clean: DataFrame, *extra: str) -> DataFrame:
     """Unpivot rows into one row per leg: (..., leg, currency, amount)."""
     per_leg = F.explode(

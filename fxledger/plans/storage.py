@@ -75,6 +75,30 @@ def write_partitions(
     writer.parquet(root)
 
 
+def ensure_store(spark: SparkSession, root: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
+    """Create a Parquet store without rows if there is none, so that it can be read."""
+    spark.createDataFrame([], schema).write.partitionBy(*partition_by).mode("append").parquet(root)
+
+
+def replace_dates(df: DataFrame, root: str, schema: T.StructType, dates: Iterable[dt.date]) -> None:
+    """Make ``df`` all that the store at ``root`` holds of ``dates``; other dates keep their files.
+
+    The store is Parquet partitioned by Date.  Dates that ``df`` has no rows for are emptied.
+    """
+    gone = set(dates) - _dates_of(df, dates)
+    write_partitions(df, root, ["Date"])
+    stale = _dates_of(df.sparkSession.read.schema(schema).parquet(root), gone)
+    columns = T.StructType([f for f in schema if f.name != "Date"])
+    for date in sorted(stale):
+        folder = partition_folder(root, {"Date": date})
+        df.sparkSession.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
+
+
+def _dates_of(df: DataFrame, dates: Iterable[dt.date]) -> set[dt.date]:
+    """Which of ``dates`` have rows."""
+    return {row["Date"] for row in df.where(df["Date"].isin(list(dates))).select("Date").distinct().collect()}
+
+
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned store; partition columns come from the folder names,
     typed by ``schema``."""

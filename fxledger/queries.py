@@ -2,7 +2,7 @@
 
 Each function takes a session and a folder holding ``bank_txns.parquet``,
 ``feed_lines.parquet``, ``rate_files.parquet`` and ``rate_messages.parquet``
-and returns a DataFrame.  Jobs that write (sinks, the daily job, catalog
+(some also ``feed_resends.parquet`` or ``account_postings.parquet``) and returns a DataFrame.  Jobs that write (sinks, the daily job, catalog
 tables) write into a fresh folder under the session's shared checkpoint
 folder and return what they stored, read back.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxledger import session
-from fxledger.operators import calendar, convert, quality, rates, reports, revisions
+from fxledger.operators import balances, calendar, convert, quality, rates, reports, revisions
 from fxledger.operators.ranking import with_positions
 from fxledger.plans import daily, feed, reruns, storage
 from fxledger.schema import (
@@ -48,6 +48,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_feed_lines(spark, f"{data_dir}/feed_lines.parquet")
 
 
+def _resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_feed_resends(spark, f"{data_dir}/feed_resends.parquet")
+
+
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_rate_objects(spark, f"{data_dir}/rate_files.parquet")
 
@@ -284,6 +288,11 @@ def daily_withdrawal_ranking(
     return ranked.select("position", *processed.columns)
 
 
+def account_balance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings whose balance doesn't follow from the account's posting before them."""
+    return balances.balance_gaps(tables.read_postings(spark, f"{data_dir}/account_postings.parquet"))
+
+
 # --- raw CSV feed ---------------------------------------------------------
 
 
@@ -331,7 +340,35 @@ def feed_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.run_feed_normalization(
         spark, _lines(spark, data_dir), _objects(spark, data_dir),
         session.new_run_dir(spark, "feed_normalization"),
+    ).drop("sent")
+
+
+def feed_redelivery_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed drop-file rows after branches sent files again; only changed dates are converted anew."""
+    root, objects = session.new_run_dir(spark, "feed_redelivery_rerun"), _objects(spark, data_dir)
+    feed.run_feed_normalization(spark, _lines(spark, data_dir), objects, root)
+    return feed.run_feed_normalization(spark, _resends(spark, data_dir), objects, root)
+
+
+def processed_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed rows that the files sent again added or removed, for copies kept elsewhere."""
+    lines, resends = _lines(spark, data_dir), _resends(spark, data_dir)
+    newest = feed.newest_deliveries(resends).checkpoint()
+    # Files that weren't sent again have the same rows before and after.
+    before, after = (
+        feed_csv.well_formed_rows(feed_csv.parse_feed(feed.lines_of(sent, newest))) for sent in (lines, resends)
     )
+    return feed.processed_changes(before, after, _objects(spark, data_dir))
+
+
+def _rate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.rate_versions(messages.decode_messages(_messages(spark, data_dir)))
+
+
+def feed_conversion_as_known(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
+    """Drop-file rows in SGD at the rates known when their file arrived, and at today's."""
+    rows = feed.newest_rows(_lines(spark, data_dir), _resends(spark, data_dir))
+    return feed.conversion_as_known(rows, _rate_versions(spark, data_dir), target)
 
 
 def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,7 +535,7 @@ def processed_table_publish(spark: SparkSession, data_dir: str, run_date: dt.dat
     daily.run_full_history(spark, txns.where(F.col("Date") != F.lit(run_date)), objects, store)
     daily.run_daily(spark, txns, objects, store, run_date)
     spark.catalog.refreshTable(store.processed_table)
-    return spark.table(store.processed_table).select(*daily.PROCESSED_SCHEMA.fieldNames())
+    return spark.table(store.processed_table).select(*store.processed_schema.fieldNames())
 
 
 # --- rate backfill and stream --------------------------------------------
@@ -539,6 +576,11 @@ def rate_stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def rate_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rate of the topic with the time span in which it was the newest known."""
+    return _rate_versions(spark, data_dir)
+
+
 def late_rate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates whose rates were corrected two or more days later: rerun candidates."""
     return revisions.late_rate_corrections(messages.decode_messages(_messages(spark, data_dir)))

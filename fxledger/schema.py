@@ -68,6 +68,18 @@ PROCESSED_SCHEMA = struct_of(
 FEED_LINES_SCHEMA = struct_of(
     [("file_name", T.StringType()), ("line_no", T.LongType()), ("line", T.StringType())]
 )
+FEED_RESENDS_SCHEMA = struct_of(
+    [
+        ("file_name", T.StringType()),
+        ("sent", T.TimestampNTZType()),
+        ("line_no", T.LongType()),
+        ("line", T.StringType()),
+    ]
+)
+POSTINGS_SCHEMA = struct_of(
+    [("posting_id", T.LongType()), ("Account_ID", T.LongType()), ("Date", T.DateType())]
+    + [(c, T.DoubleType()) for c in ("Withdrawal_amt", "Deposit_amt", "Balance_amt")]
+)
 RATE_OBJECTS_SCHEMA = struct_of(
     [("path", T.StringType()), ("body", T.StringType()), ("modified", T.TimestampNTZType())]
 )

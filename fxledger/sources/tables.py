@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fxledger.schema import (
     FEED_LINES_SCHEMA,
+    FEED_RESENDS_SCHEMA,
+    POSTINGS_SCHEMA,
     RATE_MESSAGES_SCHEMA,
     RATE_OBJECTS_SCHEMA,
     TXN_COLUMNS,
@@ -26,6 +28,16 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_LINES_SCHEMA).parquet(path)
 
 
+def read_feed_resends(spark: SparkSession, path: str) -> DataFrame:
+    """Drop files that were sent again (file_name, sent, line_no, line)."""
+    return spark.read.schema(FEED_RESENDS_SCHEMA).parquet(path)
+
+
+def read_postings(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger behind the accounts: one row per posting, with the balance after it."""
+    return spark.read.schema(POSTINGS_SCHEMA).parquet(path)
+
+
 def read_rate_objects(spark: SparkSession, path: str) -> DataFrame:
     """Landed rate objects as a table of (path, body, modified)."""
     return spark.read.schema(RATE_OBJECTS_SCHEMA).parquet(path)

@@ -13,6 +13,8 @@ No watermark is used: an old date may be corrected at any time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -132,14 +134,22 @@ def start_landing(
     checkpoint_location: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    after_batch: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Start the landing query; ``available_now`` drains what has arrived and stops."""
+    """Start the landing query; ``available_now`` drains what has arrived and stops.
+
+    ``after_batch`` runs whenever a batch has landed.  The batch counts as done after that, so
+    both may run again after a stop.
+    """
     spark = stream.sparkSession
     spark.createDataFrame([], LANDED_SCHEMA).write.mode("append").parquet(landing_root)
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, _epoch: merge_batch(df, landing_root))
-        .option("checkpointLocation", checkpoint_location)
-    )
+
+    def land(batch: DataFrame, _epoch: int) -> None:
+        merge_batch(batch, landing_root)
+        if after_batch:
+            after_batch()
+
+    writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_location)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:

@@ -1,6 +1,7 @@
 """The command-line entry point runs jobs end to end."""
 
 import os
+from collections import Counter
 
 from fxledger import cli
 from fxledger.plans import daily
@@ -29,21 +30,38 @@ def test_ingest_one_drop_date(spark, small_dir, scratch):
 
 
 def test_daily_command_from_plain_files(spark, scratch):
-    # Made-up files: one valid row of the day, one without a currency, one of another day.
+    # Made-up files: valid rows of the day, one without a currency, one of another day, and
+    # lines with an unreadable amount, an unreadable date and a missing field.
     local = scratch.removeprefix("file:")
     os.makedirs(f"{local}/rates")
     with open(f"{local}/rates/2024-11-29.json", "w", encoding="utf-8") as f:
         f.write('{"base": "USD", "rates": {"USD": 1, "EUR": 0.5}}')
-    lines = ["1,2024-11-29,Rent,,x,10,EUR,0,,5", "2,2024-11-29,Fee,,x,5,,0,,5", "3,2024-11-28,Old,,x,5,EUR,0,,5"]
-    for name, first, flags in (("plain", "", []), ("indexed", ",", ["--indexed"])):
-        with open(f"{local}/{name}.csv", "w", encoding="utf-8") as f:
+    lines = [
+        "1,2024-11-29,Rent,,x,10,EUR,0,,5",
+        "2,2024-11-29,Fee,,x,5,,0,,5",
+        "3,2024-11-28,Old,,x,5,EUR,0,,5",
+        "4,2024-11-29,Unreadable amount,,x,1000.00 CR,EUR,0,,5",
+        "5,29 November,Unreadable date,,x,5,EUR,0,,5",
+        "6,2024-11-29,Short,,x,5,EUR,0,5",
+    ]
+    os.makedirs(f"{local}/drops/branch")
+    for name, first in (("plain", ""), ("indexed", ",")):
+        with open(f"{local}/drops/branch/{name}_txn_2024-11-29.csv", "w", encoding="utf-8") as f:
             f.write(first + ",".join(FEED_COLUMNS) + "\n")
             f.writelines(f"{i if first else ''}{first}{line}\n" for i, line in enumerate(lines))
-        store = daily.LedgerStore(f"{scratch}/{name}_store", f"cli_{name}")
-        cli.run(
-            spark,
-            ["daily", "--csv", f"{scratch}/{name}.csv", "--rates", f"{scratch}/rates", "--store", store.root]
-            + ["--table-prefix", store.table_prefix, "--start", "2024-11-29", *flags],
-        )
-        (row,) = daily.read_processed(spark, store).collect()
-        assert (row.row_id, row.Account_ID, row.normalized_withdrawal) == (0 if first else None, 1, 20.0)
+    with open(f"{local}/drops/swapped.csv", "w", encoding="utf-8") as f:
+        f.write(",".join(reversed(FEED_COLUMNS)) + "\n" + lines[0] + "\n")
+    store = daily.LedgerStore(f"{scratch}/store", "cli_files", daily.FILE_ROW)
+    command = ["daily", "--csv", f"{scratch}/drops", "--rates", f"{scratch}/rates", "--store", store.root]
+    # The latest drop date is run if none is named; running it again changes nothing.
+    for dates in ([], ["--start", "2024-11-29"]):
+        cli.run(spark, [*command, "--table-prefix", store.table_prefix, *dates])
+        rows = daily.read_processed(spark, store).collect()
+        assert sorted((r.file_name, r.line_no, r.Account_ID, r.normalized_withdrawal) for r in rows) == [
+            ("branch/indexed_txn_2024-11-29.csv", 2, 1, 20.0),
+            ("branch/plain_txn_2024-11-29.csv", 2, 1, 20.0),
+        ]
+        aside = Counter((r["line_no"], r["reason"]) for r in spark.read.parquet(store.quarantine).collect())
+        assert aside == {(5, "number"): 2, (6, "date"): 2, (7, "field_count"): 2, (1, "header"): 1}
+        rejected = spark.table(store.rejects_table).collect()
+        assert [(r["Account_ID"], r["flag1"]) for r in rejected] == [(2, 1), (2, 1)]

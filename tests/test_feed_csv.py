@@ -7,6 +7,7 @@ import pytest
 from fxledger.plans import feed
 from fxledger.schema import FEED_LINES_SCHEMA
 from fxledger.sources import feed_csv
+from fxledger.sources.csv_files import read_csv_lines
 from tests import brute_feed
 from tests.compare import diff
 from tests.conftest import data_root
@@ -83,22 +84,21 @@ def test_ingest_is_idempotent(spark, scratch):
     assert late == [] or all(r["Date"] < r["drop_date"] for r in late)
 
 
-def test_csv_files_read_like_the_line_parser(spark, scratch):
-    from fxledger.sources.csv_files import read_transaction_csv
-
+def test_csv_files_read_like_stored_lines(spark, scratch):
+    # Files of both layouts lie in one folder; small blocks make several tasks read each file.
     local = scratch.removeprefix("file:")
-    plain = [l for l in LINES if l[0].startswith("branch_1/")]
-    indexed = [l for l in LINES if l[0].startswith("branch_2/")]
-    for name, lines in (("plain", plain), ("indexed", indexed)):
-        os.makedirs(f"{local}/{name}", exist_ok=True)
-        with open(f"{local}/{name}/drop.csv", "w", encoding="utf-8", newline="") as f:
-            f.write("\n".join(line for _, _, line in sorted(lines, key=lambda l: l[1])) + "\n")
-    for name, lines, flag in (("plain", plain, False), ("indexed", indexed, True)):
-        got = read_transaction_csv(spark, f"{scratch}/{name}", indexed=flag).drop("file_name")
-        rows, _, indexed_rows = brute_feed.parse(lines)
-        expected = [r[2:] for r in indexed_rows] if flag else [(None, *r[2:]) for r in rows]
-        problem = diff([tuple(r) for r in got.collect()], expected)
-        assert not problem, problem
+    for name in {f for f, _, _ in LINES}:
+        os.makedirs(os.path.dirname(f"{local}/{name}"), exist_ok=True)
+        with open(f"{local}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.writelines(line + "\n" for n, _, line in sorted(LINES, key=lambda l: l[1]) if n == name)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    for size in (before, "100"):
+        spark.conf.set(key, size)
+        got = read_csv_lines(spark, scratch).collect()
+        spark.conf.set(key, before)
+        # The reader takes away byte order marks.
+        assert sorted(tuple(r) for r in got) == sorted((f, n, line.removeprefix("\ufeff")) for f, n, line in LINES)
 
 
 def test_ingesting_drop_dates_one_by_one(spark, scratch):
@@ -158,17 +158,3 @@ def test_quoted_headers_and_one_carriage_return(spark):
     lines = [("b/txn_2024-11-29.csv", 1, quoted + "\r"), ("b/txn_2024-11-29.csv", 2, "1,2024-11-29,Rent,,x,10,USD,0,,5\r\r")]
     rows = feed_csv.parse_feed(spark.createDataFrame(lines, FEED_LINES_SCHEMA)).collect()
     assert [r["reason"] for r in sorted(rows, key=lambda r: r["line_no"])] == [None, "number"]
-
-
-def test_csv_files_with_swapped_columns_are_refused(spark, scratch):
-    from fxledger.sources.csv_files import read_transaction_csv
-
-    names = H.split(",")
-    names[5], names[7] = names[7], names[5]
-    for name, first, cell in (("plain", "", ""), ("indexed", ",", "0,")):
-        folder = f"{scratch.removeprefix('file:')}/{name}"
-        os.makedirs(folder)
-        with open(f"{folder}/drop.csv", "w", encoding="utf-8") as f:
-            f.write(f"{first}{','.join(names)}\n{cell}1,2024-11-29,Rent,,x,7,USD,0,,5\n")
-        with pytest.raises(Exception, match="CSV header does not conform"):
-            read_transaction_csv(spark, f"{scratch}/{name}", indexed=name == "indexed").collect()
