@@ -76,6 +76,17 @@ FEED_RESENDS_SCHEMA = struct_of(
         ("line", T.StringType()),
     ]
 )
+# Answers of a rate service: a day is closed once it needs no further request.
+SERVICE_ANSWERS_SCHEMA = struct_of(
+    [
+        ("request", T.LongType()),
+        ("status", T.LongType()),
+        ("body", T.StringType()),
+        ("closed", T.BooleanType()),
+        ("asked", T.BooleanType()),
+        ("date", T.DateType()),
+    ]
+)
 POSTINGS_SCHEMA = struct_of(
     [("posting_id", T.LongType()), ("Account_ID", T.LongType()), ("Date", T.DateType())]
     + [(c, T.DoubleType()) for c in ("Withdrawal_amt", "Deposit_amt", "Balance_amt")]
