@@ -5,6 +5,12 @@ So a copy with few edits still shares many of them with the passage, all on near
 the same diagonal: place in the document minus place in the passage.  Shared
 sequences are counted in overlapping bands of diagonals, and only bands with
 enough of them are aligned.
+
+The alignment keeps to the diagonals that the edits can reach, so its cost is the length of
+the passage times its edits.
+
+Passages that are too short for a shared sequence have no edits to spend.  They are looked up
+as whole words.
 """
 
 from __future__ import annotations
@@ -32,9 +38,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_percent: int = 8)
     ``benchmark`` has ``item_id`` and ``text``.  Texts are compared in lower case with
     every run of other characters than letters and digits as one blank.  ``edits``
     is the number of characters to insert, delete or replace, at most
-    ``edit_percent`` % of the passage.  Passages with fewer than ``GRAM`` characters
-    are never found, and neither are null texts.  A large benchmark takes several
-    passes over the documents.
+    ``edit_percent`` % of the passage.  Passages with fewer than ``GRAM`` characters are
+    found where they stand unchanged, between other words.  Null texts and passages without
+    letters or digits are never found.  A large benchmark takes several passes over the
+    documents.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // _PASS_BYTES) or 1
@@ -43,7 +50,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_percent: int = 8)
     for i in range(passes):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
         items = [(row.item_id, _plain(row.text)) for row in part.select("item_id", "text").collect()]
-        rows = _find(texts, [item for item in items if len(item[1]) >= GRAM], edit_percent)
+        rows = _find(texts, [item for item in items if item[1]], edit_percent)
         found = rows if found is None else found.union(rows)
     return found
 
@@ -87,6 +94,11 @@ class _Index:
 
     def __init__(self, items: list[tuple[int, bytes]], edit_percent: int):
         self.items = [text for _, text in items]
+        self.short: dict[bytes, list[int]] = {}
+        for i, text in enumerate(self.items):
+            if len(text) < GRAM:
+                self.short.setdefault(text, []).append(i)
+        self.most_words = max((text.count(b" ") + 1 for text in self.short), default=0)
         sizes = np.array([len(text) for text in self.items], np.int64)
         # More edits than this could spoil every shared sequence.
         self.edits = np.minimum(sizes * edit_percent // 100, (sizes - GRAM) // GRAM)
@@ -103,6 +115,7 @@ class _Index:
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """(text, item, edits) for every passage found."""
+        yield from self._search_short(texts)
         letters = np.frombuffer(b"\0".join(texts), np.uint8)
         grams = _gram_hashes(letters)
         places = np.flatnonzero(self.seen[grams >> np.uint64(42)])
@@ -134,20 +147,37 @@ class _Index:
                 best[text, i] = edits
         yield from ((text, int(i), edits) for (text, i), edits in sorted(best.items()))
 
+    def _search_short(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """The passages without a character sequence of their own, as whole words."""
+        if not self.short:
+            return
+        for number, text in enumerate(texts):
+            words = text.split()
+            runs = {b" ".join(words[i : i + n]) for n in range(1, self.most_words + 1) for i in range(len(words) - n + 1)}
+            for run in sorted(runs & self.short.keys()):
+                yield from ((number, item, 0) for item in self.short[run])
+
 
 def _edits(passage: bytes, region: np.ndarray, most: int) -> int | None:
     """Fewest edits that turn the passage into a part of the region, or None above ``most``.
 
-    The region is little longer than the passage, so it is the band of the alignment.
+    ``row`` has the edits so far for each diagonal: place in the region minus place in the
+    passage, from ``-most`` on.  The passage may begin and end anywhere in the region.
     """
     if passage in region.tobytes():
         return 0
-    steps = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for letter in passage:
-        down = row + 1
-        down[1:] = np.minimum(down[1:], row[:-1] + (region != letter))
-        row = np.minimum.accumulate(down - steps) + steps
-        if row.min() > most:
+    width = max(len(region) - len(passage), 0) + 2 * most + 1
+    # Letters outside the region equal none, which costs as much as leaving them out.
+    letters = np.zeros(len(passage) + width, np.uint8)
+    inside = region[: len(letters) - most]
+    letters[most : most + len(inside)] = inside
+    steps = np.arange(width, dtype=np.int32)
+    row = np.where(steps < most, most + 1, 0).astype(np.int32)
+    for i, letter in enumerate(passage):
+        replaced = row + (letters[i : i + width] != letter)
+        replaced[:-1] = np.minimum(replaced[:-1], row[1:] + 1)
+        row = np.minimum.accumulate(replaced - steps) + steps
+        if i % 16 == 0 and row.min() > most:
             return None
-    return int(row.min())
+    fewest = int(row.min())
+    return fewest if fewest <= most else None
