@@ -21,16 +21,13 @@ def components(links: DataFrame) -> DataFrame:
     Then two steps alternate until only stars are left in all: every node links its larger
     neighbours, then its smaller ones, to the smallest node it knows.
     """
-    links = links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b")
-    # Few tasks with many links each join more of them; there still is work for every core.
-    links = links.coalesce(2 * links.sparkSession.sparkContext.defaultParallelism)
-    links = links.mapInArrow(_stars, "a long, b long").checkpoint()
+    links = _stars(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b"))
     while not _are_stars(links):
         both = links.union(links.select("b", "a"))
-        links = _to_smallest(both, "a", "b").where("a > b").distinct()
-        links = _to_smallest(links, "a", "b").where("a > b").distinct().checkpoint()
-    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).distinct().union(roots)
+        links = _to_smallest(both, "a", "b").where("a > b")
+        links = _stars(_to_smallest(links, "a", "b").where("a > b"))
+    roots = F.explode(F.array(F.struct(F.col("a").alias("node"), "b"), F.struct(F.col("b").alias("node"), "b")))
+    return links.select(roots.alias("end")).select("end.node", F.col("end.b").alias("component")).distinct()
 
 
 def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -48,22 +45,31 @@ def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = smaller
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if ends:
-        nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
-        a, b = places.reshape(-1, 2).T
-        root = smallest_linked(a, b, len(nodes))
-        others = root != np.arange(len(nodes))
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[others]), pa.array(nodes[root[others]])], ["a", "b"])
+def _stars(links: DataFrame) -> DataFrame:
+    """The same components, with the links of each task as stars around their smallest node."""
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+        if ends:
+            nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+            a, b = places.reshape(-1, 2).T
+            root = smallest_linked(a, b, len(nodes))
+            others = root != np.arange(len(nodes))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[others]), pa.array(nodes[root[others]])], ["a", "b"])
+
+    # Few tasks with many links each join more of them; there still is work for every core.
+    few = links.coalesce(2 * links.sparkSession.sparkContext.defaultParallelism)
+    return few.mapInArrow(joined, "a long, b long").checkpoint()
 
 
 def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has one link to a smaller one, or only links to larger ones."""
-    ends = [F.struct(F.col(c).alias("node"), F.lit(down).alias("down")) for c, down in (("a", 1), ("b", 0))]
-    ends = links.distinct().select(F.explode(F.array(*ends)).alias("end")).select("end.*")
-    per_node = ends.groupBy("node").agg(F.sum("down").alias("down"), F.min("down").alias("least"))
-    return per_node.where("down > 1 or (down = 1 and least = 0)").isEmpty()
+    """Whether every node is linked to one smaller node, or only to larger ones."""
+    smaller, larger = F.struct(F.col("a").alias("node"), "b"), F.struct(F.col("b").alias("node"), F.lit(None).cast("long").alias("b"))
+    ends = links.select(F.explode(F.array(smaller, larger)).alias("end")).select("end.*")
+    per_node = ends.groupBy("node").agg(
+        F.min("b").alias("low"), F.max("b").alias("high"), F.count("*").alias("n"), F.count("b").alias("down")
+    )
+    return per_node.where("low < high or (down > 0 and down < n)").isEmpty()
 
 
 def _to_smallest(links: DataFrame, node: str, neighbour: str) -> DataFrame:

@@ -197,18 +197,17 @@ def _with_one(postings: DataFrame, round_: int) -> DataFrame:
     return (
         postings.join(one.checkpoint(), key)
         .where("component <> its")
-        .select(F.col("class").alias("a"), F.col("one").alias("b"))
+        .select(F.col("class").alias("a"), F.col("one").alias("b"), "its")
     )
 
 
 def _joined(postings: DataFrame, links: DataFrame) -> DataFrame:
-    """Let each class (a) of the links take over the component of a class (b) that it is linked with.
+    """Let each class (a) of the links take over the component (its) of a class that it is linked with.
 
     Equal components are thereby surely connected; different ones may be, too, which costs
     comparisons but no links.
     """
-    its = postings.select(F.col("class").alias("b"), F.col("component").alias("its")).distinct()
-    taken = links.join(its, "b").groupBy(F.col("a").alias("class")).agg(F.min("its").alias("taken"))
+    taken = links.groupBy(F.col("a").alias("class")).agg(F.min("its").alias("taken"))
     return postings.join(taken.checkpoint(), "class", "left").withColumn(
         "component", F.coalesce("taken", "component")
     ).drop("taken")
@@ -253,7 +252,7 @@ def _still_apart(postings: DataFrame, percent: int) -> DataFrame:
         postings.join(others, key)
         .where("component <> its and (component = largest or class < other)")
         .where(_may_be_similar("n_shingles", "other_size", "sketch", "other_sketch", percent))
-        .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
+        .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"), F.lit(None).cast("long").alias("its"))
     )
 
 
@@ -266,7 +265,7 @@ def _labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def _confirmed(
     pairs: DataFrame, classes: DataFrame, texts: DataFrame, threshold: int, percent: int, shingle: int
 ) -> DataFrame:
-    """The pairs (a, b) that are as similar as asked."""
+    """The pairs (a, b, its) that are as similar as asked."""
     # Seven bits of each coordinate never hide an agreement, and are lighter to move.
     few_bits = F.transform("signature", lambda x: x.bitwiseAND(127).cast("byte"))
     for side in ("a", "b"):
@@ -283,7 +282,7 @@ def _confirmed(
     pairs = (
         pairs.where(_may_be_similar("a_size", "b_size", "a_sketch", "b_sketch", percent))
         .where(collisions >= threshold)
-        .select("a", "b")
+        .select("a", "b", "its")
     )
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("class").alias(side), F.col("text").alias(f"{side}_text")), side)
@@ -295,6 +294,6 @@ def _confirmed(
                 a, b = _shingle_sets([left.as_py(), right.as_py()], shingle)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["a", "b", "its"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.mapInArrow(similar, "a long, b long")
+    return pairs.mapInArrow(similar, "a long, b long, its long")
