@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from fxledger import session
 from fxledger.operators import balances, calendar, convert, quality, rates, reports, revisions
 from fxledger.operators.ranking import with_positions
-from fxledger.plans import daily, feed, reruns, storage
+from fxledger.plans import daily, feed, growing, reruns, storage
 from fxledger.schema import (
     BRONZE_SCHEMA,
     DEPOSIT,
+    FEED_RESENDS_SCHEMA,
     LEGACY_RATES_FOLDER,
     RATES_FOLDER,
     REJECTED_SCHEMA,
@@ -504,6 +505,41 @@ def processed_overwrite(spark: SparkSession, data_dir: str, run_date: dt.date =
     return daily.read_processed(spark, store)
 
 
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left in the stores that only grow once they are compacted.
+
+    The history takes in its clean rows in several appends, the file store every delivery of
+    the drop files, and the landing the rate messages.
+    """
+    root = session.new_run_dir(spark, "store_compaction")
+    history = growing.GrowingStore(f"{root}/history", TXN_SCHEMA)
+    files = growing.GrowingStore(f"{root}/drop_files", FEED_RESENDS_SCHEMA, key="file_name", version="sent")
+    rates_root = f"{root}/rates"
+    clean, sent_again = _clean(spark, data_dir), _resends(spark, data_dir)
+    half = F.pmod("row_id", F.lit(2)) == 0
+    for part in (clean.where(half), clean.where(~half)):
+        history.append(part)
+    # Newer deliveries may come first.
+    for part in (sent_again, _lines(spark, data_dir).withColumn("sent", F.lit(None).cast("timestamp_ntz"))):
+        files.append(part)
+    rate_stream.merge_batch(_messages(spark, data_dir), rates_root)
+    stores = (history, files, rate_stream.landing_store(rates_root))
+    for store in stores:
+        store.compact(spark)
+        store.retire(spark)
+    day = F.date_format(F.col("date"), "yyyy-MM-dd")
+    held = [
+        (F.date_format("Date", "yyyy-MM-dd"), F.col("row_id"), F.col("Transaction_details")),
+        (F.col("file_name"), F.col("line_no"), F.col("line")),
+        (day, F.lit(1).cast("long"), F.col("value")),
+    ]
+    rows = [
+        store.stored(spark).select(F.lit(name).alias("store"), *[c.alias(n) for c, n in zip(columns, ("name", "line_no", "content"))])
+        for name, store, columns in zip(("history", "drop_files", "rates"), stores, held)
+    ]
+    return rows[0].union(rows[1]).union(rows[2])
+
+
 def daily_normalization(spark: SparkSession, data_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """The daily job for one run date; its processed partition read back."""
     store = _store(spark, "daily_normalization")

@@ -5,7 +5,8 @@ date), so a day's revisions stay in order on a partitioned topic.
 
 Landing consumes the topic with Structured Streaming.  Each micro-batch adds its
 newest document of every payload date to the landing and never removes anything;
-readers take the document with the highest ``seq`` for each date.  So a replayed or
+readers take the document with the highest ``seq`` for each date.  Superseded documents go
+when the landing is compacted.  So a replayed or
 stale message can't replace a newer revision, and a run that stops at any point,
 also during a write, loses nothing: the batch is written again after a restart.
 No watermark is used: an old date may be corrected at any time.
@@ -17,14 +18,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fxledger.operators.rates import flatten_rates
-from fxledger.schema import RATE_MESSAGES_SCHEMA
+from fxledger.plans.growing import GrowingStore
+from fxledger.schema import RATE_MESSAGES_SCHEMA, struct_of
 from fxledger.functions.dates import iso_date
 from fxledger.functions.documents import rate_document
 
-LANDED_SCHEMA = "date date, seq bigint, base string, value string"
+LANDED_SCHEMA = struct_of(
+    [("date", T.DateType()), ("seq", T.LongType()), ("base", T.StringType()), ("value", T.StringType())]
+)
 
 
 def publish_rate_documents(rates: DataFrame) -> DataFrame:
@@ -118,14 +123,19 @@ def decode_with_value(messages: DataFrame) -> DataFrame:
     )
 
 
+def landing_store(landing_root: str) -> GrowingStore:
+    """The landing as a store that can be compacted between runs of its stream."""
+    return GrowingStore(landing_root, LANDED_SCHEMA, key="date", version="seq")
+
+
 def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
     """(date, seq, base, value): the landed newest document of every date."""
-    return latest_revisions(spark.read.schema(LANDED_SCHEMA).parquet(landing_root))
+    return latest_revisions(landing_store(landing_root).stored(spark))
 
 
 def merge_batch(batch: DataFrame, landing_root: str) -> None:
     """Add the newest revisions of one batch of messages to the landing."""
-    latest_revisions(decode_with_value(batch)).write.mode("append").parquet(landing_root)
+    landing_store(landing_root).append(latest_revisions(decode_with_value(batch)))
 
 
 def start_landing(
@@ -141,8 +151,6 @@ def start_landing(
     ``after_batch`` runs whenever a batch has landed.  The batch counts as done after that, so
     both may run again after a stop.
     """
-    spark = stream.sparkSession
-    spark.createDataFrame([], LANDED_SCHEMA).write.mode("append").parquet(landing_root)
 
     def land(batch: DataFrame, _epoch: int) -> None:
         merge_batch(batch, landing_root)
