@@ -1,5 +1,6 @@
 """Reports: distributed positions, top-k, monthly sketches."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from fxledger.operators import reports
 from fxledger.operators.ranking import with_positions
 from fxledger.queries import monthly_active_accounts_approx
+from fxledger.streaming.rates import compare_with_files
 from tests.conftest import data_root
 
 
@@ -43,3 +45,46 @@ def test_active_accounts_estimate_within_five_percent(spark):
         est, rows = approx[r["month"]]
         assert rows == r["rows"]
         assert abs(est - r["n"]) <= 0.05 * r["n"]
+
+
+def test_totals_of_made_up_rows(spark):
+    """Values worked out by hand: two months, a null account, a leg that could not be converted."""
+    may, june = dt.date(2024, 5, 1), dt.date(2024, 6, 1)
+    rows = [
+        (1, dt.date(2024, 5, 3), 10.0, 0.0),
+        (1, dt.date(2024, 5, 31), 2.5, 100.0),
+        (1, dt.date(2024, 6, 1), None, 50.0),
+        (2, dt.date(2024, 6, 30), -4.0, None),
+        (None, dt.date(2024, 5, 9), 1.0, 1.0),
+    ]
+    sgd = spark.createDataFrame(rows, "Account_ID long, Date date, normalized_withdrawal double, normalized_deposit double")
+    withdrawals = reports.monthly_leg_total(sgd, "normalized_withdrawal", "total")
+    assert sorted(map(tuple, withdrawals.collect())) == [(may, 13.5, 3, 0), (june, -4.0, 2, 1)]
+    deposits = reports.monthly_leg_total(sgd, "normalized_deposit", "total")
+    assert sorted(map(tuple, deposits.collect())) == [(may, 101.0, 3, 0), (june, 50.0, 2, 1)]
+    monthly = reports.account_monthly_totals(sgd)
+    assert sorted(map(tuple, monthly.collect()), key=str) == [
+        (1, may, 12.5, 100.0, 2, 0), (1, june, None, 50.0, 1, 1), (2, june, -4.0, None, 1, 1), (None, may, 1.0, 1.0, 1, 0)
+    ]
+    assert sorted(map(tuple, reports.avg_monthly_deposit(monthly).collect())) == [(1, 75.0, 2), (2, None, 0)]
+
+
+def test_currency_mix_of_made_up_rows(spark):
+    may = dt.date(2024, 5, 1)
+    rows = [
+        (dt.date(2024, 5, 3), 10.0, "EUR", 0.0, "USD"),
+        (dt.date(2024, 5, 4), -2.0, "EUR", 7.0, "eur"),
+        (dt.date(2024, 5, 5), 0.0, None, 1.0, "eur"),
+    ]
+    names = "Withdrawal_amt double, Withdrawal_currency string, Deposit_amt double, Deposit_currency string"
+    mix = reports.monthly_currency_mix(spark.createDataFrame(rows, f"Date date, {names}"))
+    assert sorted(map(tuple, mix.collect())) == [(may, "deposit", "eur", 2, 8.0), (may, "withdrawal", "EUR", 2, 8.0)]
+
+
+def test_made_up_rates_of_the_stream_that_differ_from_the_files(spark):
+    day, schema = dt.date(2024, 5, 1), "date date, currency string, rate double"
+    stream = spark.createDataFrame([(day, "EUR", 0.9), (day, "GBP", 0.8), (day, "INR", 83.0), (day, "SGD", 1.3)], schema)
+    files = spark.createDataFrame([(day, "EUR", 0.9), (day, "GBP", 0.7), (day, "SGD", 0.0), (day, "CHF", 1.0)], schema)
+    assert sorted(map(tuple, compare_with_files(stream, files).collect())) == [
+        (day, "GBP", 0.8, 0.7, "different"), (day, "INR", 83.0, None, "missing_in_files"), (day, "SGD", 1.3, 0.0, "different")
+    ]
